@@ -20,20 +20,25 @@ MEASURES = [
 ]
 
 
-def measure_columns(distinct_users: Column | None = None) -> list[Column]:
-    """Aggregates over tag rows: questions, closed, closing ms, score,
-    distinct users (exact unless ``distinct_users`` is given), answers."""
-    users = distinct_users if distinct_users is not None else F.count_distinct("user_id")
+def additive_columns() -> list[Column]:
+    """The measures that add up across any split of the tag rows."""
     return [
         F.count(F.lit(1)).alias("questions"),
         F.count_if("closed").cast("long").alias("closed_questions"),
         F.sum("time_to_close_ms").cast("long").alias("total_time_closing_ms"),
         F.sum("score").cast("long").alias("total_score"),
-        users.cast("long").alias("unique_users"),
         F.sum("answer_count").cast("long").alias("answer_count"),
     ]
 
 
+def measure_columns(distinct_users: Column | None = None) -> list[Column]:
+    """Aggregates over tag rows: questions, closed, closing ms, score,
+    distinct users (exact unless ``distinct_users`` is given), answers."""
+    users = distinct_users if distinct_users is not None else F.count_distinct("user_id")
+    q, closed, ms, score, answers = additive_columns()
+    return [q, closed, ms, score, users.cast("long").alias("unique_users"), answers]
+
+
 def tag_month_stats(tag_rows: DataFrame) -> DataFrame:
     """One row per (tag, creation_month) with the six measures."""
     return tag_rows.groupBy("tag", "creation_month").agg(*measure_columns())

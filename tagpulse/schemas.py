@@ -29,6 +29,12 @@ QUESTIONS = T.StructType([
     T.StructField("tags", T.ArrayType(T.StringType())),
 ])
 
+# Typed questions with their creation month, the partition column of the
+# question table.
+QUESTIONS_BY_MONTH = T.StructType(
+    LINES.fields[:2] + QUESTIONS.fields + [T.StructField("creation_month", T.StringType())]
+)
+
 REPORT = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("month", T.StringType()),
