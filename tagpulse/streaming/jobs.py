@@ -12,12 +12,13 @@ a fresh job folder and return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
 from tagpulse.session import job_folder
 from tagpulse.sources import feeds, tables
-from tagpulse.streaming import months, runner
+from tagpulse.streaming import months, panes, runner
 
 LINE_KEEP = ("seq", "arrival_ts")
 TOPIC_KEEP = ("partition", "offset", "arrival_ts")
@@ -189,3 +190,40 @@ def topic_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _topic_lines(spark, source_dir).select("partition", "offset", "arrival_ts", "value")
     runner.drain("topic_ingest", runner.to_parquet(lines, f"{root}/lines", f"{root}/_checkpoints/lines"))
     return runner.read_sink(spark, f"{root}/lines", "partition INT, offset BIGINT, arrival_ts TIMESTAMP, value STRING")
+
+
+# -- month-change panes ----------------------------------------------------------
+
+_PANE_REPORT_SCHEMA = (
+    "tag_initial STRING, window_start TIMESTAMP, pane BIGINT, fired BOOLEAN, tag STRING, month STRING, "
+    "year STRING, questions BIGINT, closed_questions BIGINT, total_time_closing BIGINT, total_score BIGINT, "
+    "unique_users BIGINT, answer_count BIGINT"
+)
+
+
+def run_pane_stream(spark: SparkSession, lines: DataFrame, root: str, time_col: str = "arrival_ts") -> DataFrame:
+    """Stream released month-change panes per tag initial and hour of
+    ``time_col`` into ``root/panes``; rejected lines go to ``root/quarantine``."""
+    rows, rejects = stream_tag_rows(lines, LINE_KEEP)
+    if time_col not in rows.columns:
+        rows = rows.withColumn(time_col, F.current_timestamp())
+    report = panes.pane_report(panes.stream_panes(rows, "tag_initial", time_col))
+    runs = [
+        runner.drain("pane_stream", runner.to_parquet(report, f"{root}/panes", f"{root}/_checkpoints/panes")),
+        runner.drain("pane_stream_quarantine",
+                     runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")),
+    ]
+    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
+    return runner.read_sink(spark, f"{root}/panes", _PANE_REPORT_SCHEMA)
+
+
+def tag_month_pane_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panes per tag initial and arrival hour, released on month changes."""
+    root = job_folder(spark, "tag_month_pane_stream")
+    return run_pane_stream(spark, _file_lines(spark, source_dir), root)
+
+
+def live_arrival_panes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pane job with hours taken from the clock when lines are received."""
+    root = job_folder(spark, "live_arrival_panes")
+    return run_pane_stream(spark, _file_lines(spark, source_dir), root, time_col="received_ts")
