@@ -192,6 +192,60 @@ def topic_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return runner.read_sink(spark, f"{root}/lines", "partition INT, offset BIGINT, arrival_ts TIMESTAMP, value STRING")
 
 
+def _message_copies(rows: DataFrame, copies) -> DataFrame:
+    """One row per message (topic, partition, offset); copies added up."""
+    return rows.groupBy("topic", "partition", "offset").agg(
+        F.first("key").alias("key"), F.first("value").alias("value"),
+        F.first("timestamp").alias("timestamp"), F.first("timestampType").alias("timestampType"),
+        copies.cast("long").alias("copies"),
+    )
+
+
+def merge_message_copies(table: tables.VersionedTable):
+    """A ``foreachBatch`` function keeping each message (topic, partition,
+    offset) once in ``table`` and adding up its copies across micro-batches.
+    Copies are identical rows, so any one of them stands for the message.  A
+    replayed batch id is skipped, so a restart counts nothing twice."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.meta().get("batch_id", -1) >= batch_id:
+            return
+        stored = table.read()
+        fresh = _message_copies(batch, F.count(F.lit(1))).select(*stored.columns)
+        merged = _message_copies(stored.unionByName(fresh), F.sum("copies"))
+        table.commit(merged.select(*stored.columns), meta={"batch_id": batch_id})
+
+    return apply
+
+
+_DEDUPE_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, "
+    "timestampType INT, copies BIGINT"
+)
+
+
+def run_topic_dedupe(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Stream messages into a table holding each message once with its copies."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    table = tables.VersionedTable(spark, f"{root}/messages", _parse_datatype_string(_DEDUPE_SCHEMA))
+    table.create_if_absent()
+    writer = (
+        messages.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{root}/_checkpoints/messages")
+        .foreachBatch(merge_message_copies(table))
+    )
+    runner.drain("topic_dedupe", writer)
+    return table.read()
+
+
+def topic_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each topic message once, with its number of stored copies."""
+    root = job_folder(spark, "topic_dedupe")
+    messages = feeds.stream_topic_messages(spark, source_dir, name_glob="topic_messages*.parquet")
+    return run_topic_dedupe(spark, messages, root)
+
+
 # -- month-change panes ----------------------------------------------------------
 
 _PANE_REPORT_SCHEMA = (
