@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions import month_key, whole_days
 from tagpulse.operators import measures, tags
 from tagpulse.plans import feed
+from tagpulse.plans.feed import CLASSIFIED_LINES_SQL, STATS_CTE_SQL, TAG_MONTH_MEASURES_SQL
 
 _QUESTION_COLUMNS = [
     "id", "creation_date", "closed_date", "deletion_date",
@@ -118,3 +119,59 @@ def tag_month_stats_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-tag monthly measures counting each question once, in its latest version."""
     latest = question_latest(spark, source_dir)
     return measures.tag_month_stats(tags.explode_tags(latest))
+
+
+# -- reference SQL (DuckDB) over the stored tables, used by the tests ----------
+
+TOP_TAGS_BY_MONTH_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+counts AS (SELECT creation_month, tag, count(*)::BIGINT AS questions FROM tag_rows GROUP BY creation_month, tag),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY creation_month ORDER BY questions DESC, tag) AS rnk
+           FROM counts)
+SELECT creation_month, rnk::INT AS rank, tag, questions FROM ranked WHERE rnk <= 10"""
+
+TAG_TOTALS_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT tag, min(creation_month) AS first_month, max(creation_month) AS last_month, {TAG_MONTH_MEASURES_SQL}
+FROM tag_rows GROUP BY tag"""
+
+MONTH_QUESTION_STATS_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT strftime(creation_date, '%Y%m') AS creation_month, count(*)::BIGINT AS lines,
+       count(DISTINCT id)::BIGINT AS distinct_ids, count_if(closed_date IS NOT NULL)::BIGINT AS closed_lines,
+       sum(score)::BIGINT AS total_score, sum(answer_count)::BIGINT AS answer_count,
+       count(DISTINCT user_id)::BIGINT AS unique_users, count_if(len(tags) = 0)::BIGINT AS untagged_lines
+FROM questions GROUP BY 1"""
+
+TAG_MONTH_TREND_SQL = f"""WITH {STATS_CTE_SQL}
+SELECT tag, creation_month, questions,
+       lag(creation_month) OVER w AS prev_month, lag(questions) OVER w AS prev_questions,
+       questions - lag(questions) OVER w AS change,
+       questions::DOUBLE / sum(questions) OVER (PARTITION BY creation_month) AS share
+FROM stats WINDOW w AS (PARTITION BY tag ORDER BY creation_month)"""
+
+CLOSED_BY_CLOSE_MONTH_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+closed AS (SELECT unnest(tags) AS tag, creation_date, closed_date FROM questions WHERE closed_date IS NOT NULL)
+SELECT tag, strftime(closed_date, '%Y%m') AS close_month, count(*)::BIGINT AS closed_questions,
+       sum(epoch_ms(closed_date) - epoch_ms(creation_date))::BIGINT AS total_time_closing_ms,
+       (sum(epoch_ms(closed_date) - epoch_ms(creation_date)) // 86400000)::BIGINT AS total_days,
+       count_if(closed_date < creation_date)::BIGINT AS closed_before_created
+FROM closed GROUP BY 1, 2"""
+
+_LATEST_CTE_SQL = f"""{CLASSIFIED_LINES_SQL},
+latest AS (
+  SELECT id, arg_max({{'creation_date': creation_date, 'closed_date': closed_date,
+                      'deletion_date': deletion_date, 'score': score, 'user_id': user_id,
+                      'answer_count': answer_count, 'tags': tags, 'seq': seq, 'arrival_ts': arrival_ts}}, seq) AS q,
+         count(*)::BIGINT AS versions
+  FROM questions GROUP BY id)"""
+
+QUESTION_LATEST_SQL = f"""WITH {_LATEST_CTE_SQL}
+SELECT id, q.creation_date, q.closed_date, q.deletion_date, q.score, q.user_id, q.answer_count, q.tags,
+       q.seq, q.arrival_ts, versions FROM latest"""
+
+TAG_MONTH_STATS_LATEST_SQL = f"""WITH {_LATEST_CTE_SQL},
+latest_rows AS (
+  SELECT unnest(q.tags) AS tag, strftime(q.creation_date, '%Y%m') AS creation_month,
+         q.closed_date IS NOT NULL AS closed,
+         coalesce(epoch_ms(q.closed_date) - epoch_ms(q.creation_date), 0)::BIGINT AS time_to_close_ms,
+         q.score AS score, q.user_id AS user_id, q.answer_count AS answer_count
+  FROM latest)
+SELECT tag, creation_month, {TAG_MONTH_MEASURES_SQL} FROM latest_rows GROUP BY tag, creation_month"""

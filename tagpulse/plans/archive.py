@@ -10,6 +10,7 @@ from tagpulse.functions import close_duration_ms, month_key, month_label, tag_in
 from tagpulse.functions import whole_days as days_of
 from tagpulse.functions import year_label
 from tagpulse.operators import measures, tags
+from tagpulse.plans.feed import MONTH_NAMES_SQL, TAG_MONTH_MEASURES_SQL
 from tagpulse.sources import feeds
 
 
@@ -77,3 +78,21 @@ def archive_explode_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 def archive_tag_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine-column report over the archive."""
     return measures.report_from_tag_rows(archive_tag_rows(spark, source_dir))
+
+
+# -- reference SQL (DuckDB) over the stored table, used by the tests -----------
+
+ARCHIVE_TAG_ROWS_SQL = """
+SELECT id, creation_date, tag_pos::INT AS tag_pos, substr(tag, 1, 1) AS tag_initial, tag,
+       strftime(creation_date, '%Y%m') AS creation_month,
+       coalesce(epoch_ms(closed_date) - epoch_ms(creation_date), 0)::BIGINT AS time_to_close_ms,
+       closed_date IS NOT NULL AS closed, score, user_id, answer_count
+FROM (SELECT *, unnest(tags) AS tag, unnest(range(len(tags))) AS tag_pos FROM question_archive)"""
+
+ARCHIVE_EXPLODE_TAGS_SQL = ARCHIVE_TAG_ROWS_SQL
+
+ARCHIVE_TAG_MONTH_TOTALS_SQL = f"""WITH tag_rows AS ({ARCHIVE_TAG_ROWS_SQL}),
+stats AS (SELECT tag, creation_month, {TAG_MONTH_MEASURES_SQL} FROM tag_rows GROUP BY tag, creation_month)
+SELECT tag, {MONTH_NAMES_SQL} AS month, substr(creation_month, 1, 4) AS year,
+       questions, closed_questions, (total_time_closing_ms // 86400000)::BIGINT AS total_time_closing,
+       total_score, unique_users, answer_count FROM stats"""

@@ -282,3 +282,32 @@ SELECT tag, {MONTH_NAMES_SQL} AS month, substr(creation_month, 1, 4) AS year,
        questions, closed_questions, (total_time_closing_ms // 86400000)::BIGINT AS total_time_closing,
        total_score, unique_users, answer_count
 FROM stats"""
+
+STATS_CTE_SQL = f"""{CLASSIFIED_LINES_SQL},
+stats AS (SELECT tag, creation_month, {TAG_MONTH_MEASURES_SQL} FROM tag_rows GROUP BY tag, creation_month)"""
+
+
+def report_columns_sql(source: str) -> str:
+    """The nine report columns over a relation with creation_month and the
+    six measures."""
+    return f"""SELECT tag, {MONTH_NAMES_SQL} AS month, substr(creation_month, 1, 4) AS year,
+       questions, closed_questions, (total_time_closing_ms // 86400000)::BIGINT AS total_time_closing,
+       total_score, unique_users, answer_count FROM {source}"""
+
+
+QUESTION_COUNT_SQL = f"WITH {STATS_CTE_SQL} SELECT tag, creation_month, questions FROM stats"
+CLOSED_COUNT_SQL = f"WITH {STATS_CTE_SQL} SELECT tag, creation_month, closed_questions FROM stats"
+CLOSING_TIME_TOTAL_SQL = (
+    f"WITH {STATS_CTE_SQL} SELECT tag, creation_month, total_time_closing_ms, "
+    "(total_time_closing_ms // 86400000)::BIGINT AS total_time_closing FROM stats"
+)
+SCORE_TOTAL_SQL = f"WITH {STATS_CTE_SQL} SELECT tag, creation_month, total_score FROM stats"
+UNIQUE_USERS_SQL = f"WITH {STATS_CTE_SQL} SELECT tag, creation_month, unique_users FROM stats"
+ANSWER_TOTAL_SQL = f"WITH {STATS_CTE_SQL} SELECT tag, creation_month, answer_count FROM stats"
+CLEAN_INTS_SQL = f"WITH {CLASSIFIED_LINES_SQL} SELECT seq, score, user_id, answer_count FROM typed"
+PARSE_TIMESTAMPS_SQL = f"WITH {CLASSIFIED_LINES_SQL} SELECT seq, creation_date FROM typed"
+PARSE_OPTIONAL_TIMESTAMPS_SQL = (
+    f"WITH {CLASSIFIED_LINES_SQL} SELECT seq, closed_date, coalesce(closed_ok, false) AS closed_ok, "
+    "deletion_date, coalesce(deletion_ok, false) AS deletion_ok FROM typed"
+)
+SPLIT_TAGS_SQL = f"WITH {CLASSIFIED_LINES_SQL} SELECT seq, tags FROM typed WHERE n >= 8"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
+from tagpulse.plans.feed import CLASSIFIED_LINES_SQL, FORMAT_REPORT_SQL, STATS_CTE_SQL, report_columns_sql
 from tagpulse.session import job_folder
 from tagpulse.sources import feeds, tables
 
@@ -274,3 +275,38 @@ def run_incremental_backfill(spark: SparkSession, lines: DataFrame, root: str) -
         "user_parts": [*user_parts, users_part],
         "quarantine_parts": [*meta.get("quarantine_parts", []), quarantine_part],
     })
+
+
+# -- reference SQL (DuckDB) over the stored tables, used by the tests ----------
+
+_REPORT_CTE_SQL = f"{STATS_CTE_SQL}, report AS ({report_columns_sql('stats')})"
+_KEY = "tag, month, year"
+_ALL = "tag, month, year, questions, closed_questions, total_time_closing, total_score, unique_users, answer_count"
+
+TAG_MONTH_BACKFILL_SQL = FORMAT_REPORT_SQL
+INCREMENTAL_BACKFILL_SQL = FORMAT_REPORT_SQL
+
+REPORT_UPSERT_SQL = f"""WITH {_REPORT_CTE_SQL}
+SELECT * FROM report_history h
+WHERE NOT EXISTS (SELECT 1 FROM report b WHERE b.tag = h.tag AND b.month = h.month AND b.year = h.year)
+UNION ALL SELECT * FROM report"""
+
+REPORT_BACKFILL_MERGE_SQL = f"""WITH {_REPORT_CTE_SQL}
+SELECT {_ALL} FROM report_history
+UNION ALL (SELECT {_ALL} FROM report EXCEPT SELECT {_ALL} FROM report_history)"""
+
+TABLE_INSERT_UNIQUE_SQL = "SELECT DISTINCT * FROM report_history"
+TABLE_LAYOUT_SQL = "SELECT * FROM report_history"
+
+REPORT_RECONCILE_SQL = f"""WITH {_REPORT_CTE_SQL},
+n AS (SELECT {_KEY}, 1 AS new_rows FROM report),
+s AS (SELECT {_KEY}, count(*) AS stored_rows FROM report_history GROUP BY {_KEY}),
+m AS (SELECT DISTINCT {_KEY}, true AS matched FROM (SELECT {_ALL} FROM report INTERSECT SELECT {_ALL} FROM report_history)),
+k AS (SELECT {_KEY} FROM n UNION SELECT {_KEY} FROM s)
+SELECT tag, month, year, coalesce(new_rows, 0)::BIGINT AS new_rows, coalesce(stored_rows, 0)::BIGINT AS stored_rows,
+  CASE WHEN coalesce(stored_rows, 0) = 0 THEN 'only_new' WHEN coalesce(new_rows, 0) = 0 THEN 'only_stored'
+       WHEN matched THEN 'match' ELSE 'differs' END AS status
+FROM k LEFT JOIN n USING (tag, month, year) LEFT JOIN s USING (tag, month, year) LEFT JOIN m USING (tag, month, year)"""
+
+QUESTIONS_PARTITIONED_WRITE_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT *, strftime(creation_date, '%Y%m') AS creation_month FROM questions"""

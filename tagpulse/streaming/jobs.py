@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
+from tagpulse.plans.feed import STATS_CTE_SQL, TAG_MONTH_STATS_SQL, report_columns_sql
 from tagpulse.session import job_folder
 from tagpulse.sources import feeds, tables
 from tagpulse.streaming import months, panes, runner
@@ -281,3 +282,21 @@ def live_arrival_panes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pane job with hours taken from the clock when lines are received."""
     root = job_folder(spark, "live_arrival_panes")
     return run_pane_stream(spark, _file_lines(spark, source_dir), root, time_col="received_ts")
+
+
+# -- reference SQL (DuckDB) of the final results, used by the tests -----------
+
+CLOSED_MONTHS_SQL = f"""WITH {STATS_CTE_SQL}
+SELECT * FROM stats WHERE creation_month <> (SELECT max(creation_month) FROM stats)"""
+
+CLOSED_MONTHS_GRACE_SQL = f"""WITH {STATS_CTE_SQL}
+SELECT * FROM stats
+WHERE strptime(creation_month || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 7 DAY
+      <= (SELECT max(creation_date) FROM questions)"""
+
+TAG_MONTH_FILE_STREAM_SQL = f"""WITH {STATS_CTE_SQL},
+closed AS (SELECT * FROM stats WHERE creation_month <> (SELECT max(creation_month) FROM stats))
+{report_columns_sql('closed')}"""
+
+RUNNING_TAG_MONTH_TOTALS_SQL = TAG_MONTH_STATS_SQL
+TABLE_SINK_SQL = "SELECT * FROM report_history"
