@@ -123,6 +123,22 @@ def tag_month_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def tag_month_stream_grace(spark: SparkSession, source_dir: str, grace_days: int = 7) -> DataFrame:
+    """Topic messages to report rows, each (tag, month) released once creation
+    times have passed the month's end by ``grace_days`` days; rejects are
+    quarantined."""
+    root = job_folder(spark, "tag_month_stream_grace")
+    rows, rejects = stream_tag_rows(_topic_lines(spark, source_dir), TOPIC_KEEP)
+    report = measures.format_report(months.grace_month_totals(rows, grace_days))
+    runs = [
+        runner.drain("topic_grace_report", runner.to_parquet(report, f"{root}/report", f"{root}/_checkpoints/report")),
+        runner.drain("topic_grace_quarantine",
+                     runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")),
+    ]
+    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
+    return runner.read_sink(spark, f"{root}/report", schemas.REPORT)
+
+
 # -- running totals, updated every micro-batch ---------------------------------
 
 def upsert_micro_batches(table: tables.VersionedTable, key):
