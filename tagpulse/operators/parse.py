@@ -71,7 +71,12 @@ def classify_lines(lines: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:
         )
         .when(F.exists("tags", lambda t: t == F.lit("")), F.lit("empty_tag"))
     )
-    return typed.withColumn("reject_reason", reason).drop("_n", "_closed_ok", "_deletion_ok")
+    # Hand the parsed columns through a one-row generator: a filter on the
+    # reject reason then stays above it and tests the parsed values, instead
+    # of being pushed down to the raw line with every parse expression
+    # inlined into the predicate a second time.
+    parsed = typed.select(F.inline(F.array(F.struct(*typed.columns))))
+    return parsed.withColumn("reject_reason", reason).drop("_n", "_closed_ok", "_deletion_ok")
 
 
 def valid_questions(classified: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:

@@ -19,6 +19,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that has fewer splits than the session has cores.
+
+    A large input already has far more splits than cores and is returned
+    unchanged (no shuffle).  A small input stored as one large row group
+    would otherwise be parsed by a single task; it is redistributed
+    round-robin, which moves only that small input.  Planning the scan does
+    not run a job.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _ts(df: DataFrame, *cols: str) -> DataFrame:
     # Stored instants may load as TIMESTAMP_NTZ; the jobs work on TIMESTAMP (UTC).
     return df.withColumns({c: F.col(c).cast("timestamp") for c in cols})
@@ -28,14 +45,14 @@ def question_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The file feed: ``seq``, ``arrival_ts`` and one raw ``value`` per row."""
     use_utc(spark)
     df = spark.read.parquet(table_path(source_dir, "question_lines"))
-    return _ts(df.select("seq", "arrival_ts", "value"), "arrival_ts")
+    return spread(_ts(df.select("seq", "arrival_ts", "value"), "arrival_ts"))
 
 
 def topic_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """A dump of the topic with the Kafka source's seven columns."""
     use_utc(spark)
     df = spark.read.parquet(table_path(source_dir, "topic_messages"))
-    return _ts(df.select(*schemas.TOPIC_MESSAGES.fieldNames()), "timestamp")
+    return spread(_ts(df.select(*schemas.TOPIC_MESSAGES.fieldNames()), "timestamp"))
 
 
 def question_archive(spark: SparkSession, source_dir: str) -> DataFrame:
