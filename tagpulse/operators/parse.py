@@ -75,7 +75,8 @@ def classify_lines(lines: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:
     # reject reason then stays above it and tests the parsed values, instead
     # of being pushed down to the raw line with every parse expression
     # inlined into the predicate a second time.
-    parsed = typed.select(F.inline(F.array(F.struct(*typed.columns))))
+    fields = [c for c in typed.columns if c not in (*keep, "value")]
+    parsed = typed.select(*keep, "value", F.inline(F.array(F.struct(*fields))))
     return parsed.withColumn("reject_reason", reason).drop("_n", "_closed_ok", "_deletion_ok")
 
 

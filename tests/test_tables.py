@@ -123,11 +123,13 @@ def test_question_latest_in_batches_and_replay(spark, small, scratch):
     assert same(out, analysis.question_latest(spark, small))
 
 
-def test_table_layout_files_hold_sorted_tag_ranges(spark, small):
-    out = report.table_layout(spark, small, buckets=3)
-    assert same(out, feeds.report_history(spark, small))
-    location = spark.sql(f"DESCRIBE FORMATTED {_last_layout_table(spark)}").where("col_name = 'Location'").first()[1]
-    files = glob.glob(location.replace("file:", "") + "/*.parquet")
+def test_table_layout_files_hold_sorted_tag_ranges(spark, small, scratch):
+    location = f"{scratch}/layout"
+    tables.create_table(spark, "report_layout_test", schemas.REPORT, location, bucket_column="tag", buckets=3)
+    assert not tables.create_table(spark, "report_layout_test", schemas.REPORT, location, "tag", 3)
+    tables.write_range_bucketed(feeds.report_history(spark, small), "report_layout_test", "tag", 3)
+    assert same(spark.table("report_layout_test"), feeds.report_history(spark, small))
+    files = glob.glob(f"{location}/*.parquet")
     assert files
     buckets = {f.rsplit("_", 1)[-1].split(".")[0] for f in files}
     assert len(buckets) <= 3
@@ -136,11 +138,6 @@ def test_table_layout_files_hold_sorted_tag_ranges(spark, small):
         assert tags == sorted(tags, key=lambda t: t.encode("utf-8"))
 
 
-def _last_layout_table(spark):
-    names = [t.name for t in spark.catalog.listTables() if t.name.startswith("report_by_tag_")]
-    return sorted(names)[-1]
-
-
 def test_partitioned_write_rerun_and_partitions(spark, small, scratch):
     lines = feeds.question_lines(spark, small)
     first = report.run_partitioned_write(spark, lines, f"{scratch}/q", f"{scratch}/bad")
