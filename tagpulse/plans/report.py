@@ -20,6 +20,7 @@ from tagpulse.session import job_folder
 from tagpulse.sources import feeds, tables
 
 MONTH_KEY = ["tag", "creation_month"]
+_USERS_SCHEMA = "tag STRING, user_id INT, run STRING, creation_month STRING"
 _STATS_SCHEMA = "tag STRING, creation_month STRING, questions BIGINT, closed_questions BIGINT, " \
     "total_time_closing_ms BIGINT, total_score BIGINT, unique_users BIGINT, answer_count BIGINT"
 
@@ -226,7 +227,8 @@ def run_incremental_backfill(spark: SparkSession, lines: DataFrame, root: str) -
     Reads only lines with a seq above the position committed by the last
     successful run.  Kept under ``root``: the additive measures per
     (tag, month), the distinct (tag, month, user) triples seen so far (one
-    append-only part per run), the quarantine parts and the report.  All of a
+    append-only part per run, partitioned by month, of which a run reads the
+    months it touches), the quarantine parts and the report.  All of a
     run's output is written first and becomes visible in one commit, so a run
     that fails leaves the table and the position as they were.
     """
@@ -248,13 +250,17 @@ def run_incremental_backfill(spark: SparkSession, lines: DataFrame, root: str) -
     rows = _valid_tag_rows(classified, ("seq",))
     partial = rows.groupBy(*MONTH_KEY).agg(*measures.additive_columns())
     users = rows.select(*MONTH_KEY, "user_id").dropDuplicates()
-    user_parts = list(meta.get("user_parts", []))
-    if user_parts:
-        seen = spark.read.parquet(*user_parts)
+    user_runs = list(meta.get("user_runs", []))
+    if user_runs:
+        # Only the months this run touches are read back: the user folder is
+        # partitioned by run and month, so both filters prune folders.
+        months = [r[0] for r in rows.select("creation_month").distinct().collect()]
+        seen = spark.read.schema(_USERS_SCHEMA).parquet(f"{root}/users").where(
+            F.col("run").isin(user_runs) & F.col("creation_month").isin(months)
+        ).select(*MONTH_KEY, "user_id")
         users = users.join(seen, [*MONTH_KEY, "user_id"], "left_anti")
-    users_part = f"{root}/users/run-{run_id}"
-    # Shuffled by the group so a later anti join against all parts co-locates.
-    users.repartition(*MONTH_KEY).write.parquet(users_part)
+    users_part = f"{root}/users/run={run_id}"
+    users.repartition("creation_month", "tag").write.partitionBy("creation_month").parquet(users_part)
     added = spark.read.parquet(users_part).groupBy(*MONTH_KEY).agg(
         F.count(F.lit(1)).alias("unique_users")
     )
@@ -272,7 +278,7 @@ def run_incremental_backfill(spark: SparkSession, lines: DataFrame, root: str) -
     return report.commit(out, meta={
         "last_seq": int(top),
         "stats": stats_path,
-        "user_parts": [*user_parts, users_part],
+        "user_runs": [*user_runs, run_id],
         "quarantine_parts": [*meta.get("quarantine_parts", []), quarantine_part],
     })
 
