@@ -11,7 +11,8 @@ is partitioned by the key alone.  The arrival order is cut into blocks
 (:mod:`tagpulse.operators.ordered`); windows run per (key, block), and a small
 table with one row per (key, block) carries the previous month and the running
 flag count across block boundaries.  The big rows are shuffled once, on
-(key, block); every later aggregate and the join back reuse that partitioning.
+(key, block), and checkpointed to the shared checkpoint folder; every later
+aggregate and the join back read that copy and reuse its partitioning.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.measures import measure_columns
+from tagpulse.session import cut_lineage
 from tagpulse.functions import whole_days
 
 
@@ -50,7 +52,7 @@ def _block_edges(r: DataFrame, key: list[str], order: list[str], extra=()) -> Da
 
 def month_change_flags(rows: DataFrame, key: list[str], order: list[str], span: int) -> DataFrame:
     """Add ``month_changed`` to each row (see the module docstring)."""
-    r = _blocked(rows, key, order, span)
+    r = cut_lineage(_blocked(rows, key, order, span))
     edges = _block_edges(r, key, order)
     j = r.join(edges, [*key, "_blk"])
     flag = F.col("_flag_in") | ((F.col("_rn") == 1) & F.col("_first_flag"))
@@ -67,6 +69,9 @@ def assign_panes(
         Window.unboundedPreceding, -1
     )
     r = r.withColumn("_cum_in", F.coalesce(F.sum(F.col("_flag_in").cast("long")).over(before), F.lit(0)))
+    # The blocked rows feed two aggregates and the join back: write them once
+    # to the checkpoint folder instead of reading and parsing the input again.
+    r = cut_lineage(r)
 
     edges = _block_edges(r, key, order, extra=("_ws",))
     chunks = r.groupBy(*key, "_blk", "_ws").agg(
