@@ -121,7 +121,7 @@ def tag_month_stats_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.tag_month_stats(tags.explode_tags(latest))
 
 
-# -- reference SQL (DuckDB) over the stored tables, used by the tests ----------
+# -- expected results as DuckDB SQL, used by the tests ----------------------
 
 TOP_TAGS_BY_MONTH_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
 counts AS (SELECT creation_month, tag, count(*)::BIGINT AS questions FROM tag_rows GROUP BY creation_month, tag),

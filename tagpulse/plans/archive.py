@@ -80,7 +80,7 @@ def archive_tag_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.report_from_tag_rows(archive_tag_rows(spark, source_dir))
 
 
-# -- reference SQL (DuckDB) over the stored table, used by the tests -----------
+# -- expected results as DuckDB SQL, used by the tests ----------------------
 
 ARCHIVE_TAG_ROWS_SQL = """
 SELECT id, creation_date, tag_pos::INT AS tag_pos, substr(tag, 1, 1) AS tag_initial, tag,

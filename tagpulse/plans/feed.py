@@ -163,7 +163,7 @@ def format_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.format_report(tag_month_stats(spark, source_dir))
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above --------
+# -- expected results as DuckDB SQL, used by the tests ----------------------
 # Tables are views named after the stored tables.  The feed rules are spelled
 # out with DuckDB functions; offsets and fractions are applied by hand because
 # DuckDB's TIMESTAMP cast ignores offsets.

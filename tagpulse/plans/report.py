@@ -283,7 +283,7 @@ def run_incremental_backfill(spark: SparkSession, lines: DataFrame, root: str) -
     })
 
 
-# -- reference SQL (DuckDB) over the stored tables, used by the tests ----------
+# -- expected results as DuckDB SQL, used by the tests ----------------------
 
 _REPORT_CTE_SQL = f"{STATS_CTE_SQL}, report AS ({report_columns_sql('stats')})"
 _KEY = "tag, month, year"

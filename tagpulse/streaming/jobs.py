@@ -300,7 +300,7 @@ def live_arrival_panes(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_pane_stream(spark, _file_lines(spark, source_dir), root, time_col="received_ts")
 
 
-# -- reference SQL (DuckDB) of the final results, used by the tests -----------
+# -- expected results as DuckDB SQL, used by the tests ----------------------
 
 CLOSED_MONTHS_SQL = f"""WITH {STATS_CTE_SQL}
 SELECT * FROM stats WHERE creation_month <> (SELECT max(creation_month) FROM stats)"""
