@@ -12,6 +12,22 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Open months hold their distinct users and the pane job its open panes;
+    RocksDB keeps such state off the JVM heap and spills it to local disk,
+    with snapshots in the query checkpoint.  A query keeps the provider it
+    was first started with, so this only affects new checkpoints.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job-owned tables.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
 from tagpulse.plans.feed import STATS_CTE_SQL, TAG_MONTH_STATS_SQL, report_columns_sql
-from tagpulse.session import job_folder
+from tagpulse.session import job_folder, prefer_rocksdb_state
 from tagpulse.sources import feeds, tables
 from tagpulse.streaming import months, panes, runner
 
@@ -186,6 +186,7 @@ def run_table_sink(spark: SparkSession, report_rows: DataFrame, name: str, locat
         report_rows.select(*schemas.REPORT_COLUMNS).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
+    prefer_rocksdb_state(spark)
     query = writer.trigger(availableNow=True).queryName(f"sink_{name}").toTable(name)
     query.awaitTermination()
     if query.exception() is not None:
