@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.measures import measure_columns
+from tagpulse.operators.ordered import Blocks
 from tagpulse.session import cut_lineage
 from tagpulse.functions import whole_days
 
 
-def _blocked(rows: DataFrame, key: list[str], order: list[str], span: int) -> DataFrame:
-    from tagpulse.operators.ordered import block_of
-
-    r = rows.withColumn("_blk", block_of(order[0], span))
+def _blocked(rows: DataFrame, key: list[str], order: list[str], blocks: Blocks) -> DataFrame:
+    r = blocks.assign(rows, order[0], "_blk")
     w = Window.partitionBy(*key, "_blk").orderBy(*order)
     prev = F.lag("creation_month").over(w)
     return r.withColumn("_flag_in", F.coalesce(prev != F.col("creation_month"), F.lit(False))) \
@@ -50,9 +49,9 @@ def _block_edges(r: DataFrame, key: list[str], order: list[str], extra=()) -> Da
         .drop("_first_m", "_last_m")
 
 
-def month_change_flags(rows: DataFrame, key: list[str], order: list[str], span: int) -> DataFrame:
+def month_change_flags(rows: DataFrame, key: list[str], order: list[str], blocks: Blocks) -> DataFrame:
     """Add ``month_changed`` to each row (see the module docstring)."""
-    r = cut_lineage(_blocked(rows, key, order, span))
+    r = cut_lineage(_blocked(rows, key, order, blocks))
     edges = _block_edges(r, key, order)
     j = r.join(edges, [*key, "_blk"])
     flag = F.col("_flag_in") | ((F.col("_rn") == 1) & F.col("_first_flag"))
@@ -60,11 +59,11 @@ def month_change_flags(rows: DataFrame, key: list[str], order: list[str], span:
 
 
 def assign_panes(
-    rows: DataFrame, key: list[str], order: list[str], time_col: str, span: int
+    rows: DataFrame, key: list[str], order: list[str], time_col: str, blocks: Blocks
 ) -> DataFrame:
     """Add ``window_start``, ``month_changed``, ``pane`` and ``fired`` to each row."""
     rows = rows.withColumn("_ws", F.date_trunc("hour", time_col))
-    r = _blocked(rows, key, order, span)
+    r = _blocked(rows, key, order, blocks)
     before = Window.partitionBy(*key, "_blk", "_ws").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
     )

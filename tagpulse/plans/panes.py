@@ -17,8 +17,8 @@ FEED_ORDER = ["seq", "tag_pos"]
 TOPIC_ORDER = ["offset", "tag_pos"]
 
 
-def _feed_span(spark, source_dir, lines_per_block):
-    return ordered.block_span(feeds.question_lines(spark, source_dir), "seq", lines_per_block)
+def _feed_blocks(spark, source_dir, lines_per_block):
+    return ordered.blocks_for(feeds.question_lines(spark, source_dir), "seq", lines_per_block)
 
 
 def arrival_windows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def month_changes(spark: SparkSession, source_dir: str, lines_per_block: int = 1
     rows = feed.tag_rows(spark, source_dir).select(
         "seq", "tag_pos", "tag_initial", "creation_month"
     )
-    span = _feed_span(spark, source_dir, lines_per_block)
-    return panes.month_change_flags(rows, ["tag_initial"], FEED_ORDER, span).select(
+    blocks = _feed_blocks(spark, source_dir, lines_per_block)
+    return panes.month_change_flags(rows, ["tag_initial"], FEED_ORDER, blocks).select(
         "seq", "tag_pos", "tag_initial", "creation_month", "month_changed"
     )
 
@@ -47,8 +47,8 @@ def feed_panes(
     """Pane measures of every pane, fired or not, keyed by ``key``."""
     key = list(key)
     rows = feed.tag_rows(spark, source_dir)
-    span = _feed_span(spark, source_dir, lines_per_block)
-    assigned = panes.assign_panes(rows, key, FEED_ORDER, "arrival_ts", span)
+    blocks = _feed_blocks(spark, source_dir, lines_per_block)
+    assigned = panes.assign_panes(rows, key, FEED_ORDER, "arrival_ts", blocks)
     return panes.pane_measures(assigned, key)
 
 
@@ -77,9 +77,9 @@ def panes_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
 def partition_panes(spark: SparkSession, source_dir: str, messages_per_block: int = 1_000_000) -> DataFrame:
     """Panes over the topic, keyed by (partition, tag initial), ordered by offset."""
     rows = topic.topic_tag_rows(spark, source_dir)
-    span = ordered.block_span(feeds.topic_messages(spark, source_dir), "offset", messages_per_block)
+    blocks = ordered.blocks_for(feeds.topic_messages(spark, source_dir), "offset", messages_per_block)
     key = ["partition", "tag_initial"]
-    assigned = panes.assign_panes(rows, key, TOPIC_ORDER, "arrival_ts", span)
+    assigned = panes.assign_panes(rows, key, TOPIC_ORDER, "arrival_ts", blocks)
     return panes.pane_measures(assigned, key).select(
         "partition", "tag_initial", "window_start", "pane", "fired", "tag", "creation_month",
         *PANE_MEASURES,
