@@ -279,7 +279,7 @@ def run_pane_stream(spark: SparkSession, lines: DataFrame, root: str, time_col:
     rows, rejects = stream_tag_rows(lines, LINE_KEEP)
     if time_col not in rows.columns:
         rows = rows.withColumn(time_col, F.current_timestamp())
-    report = panes.pane_report(panes.stream_panes(rows, "tag_initial", time_col))
+    report = panes.pane_report(panes.stream_panes(rows, ("tag_initial",), time_col))
     runs = [
         runner.drain("pane_stream", runner.to_parquet(report, f"{root}/panes", f"{root}/_checkpoints/panes")),
         runner.drain("pane_stream_quarantine",
@@ -301,6 +301,31 @@ def live_arrival_panes(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_pane_stream(spark, _file_lines(spark, source_dir), root, time_col="received_ts")
 
 
+_TOPIC_PANE_SCHEMA = f"partition INT, {_PANE_REPORT_SCHEMA}"
+
+
+def run_topic_pane_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Month-change panes over decoded topic lines, keyed by (partition, tag
+    initial) and ordered by offset, the only order a topic keeps; rejected
+    lines go to ``root/quarantine``."""
+    rows, rejects = stream_tag_rows(lines, TOPIC_KEEP)
+    key = ("partition", "tag_initial")
+    report = panes.pane_report(panes.stream_panes(rows, key, "arrival_ts", order_col="offset"), key)
+    runs = [
+        runner.drain("topic_pane_stream", runner.to_parquet(report, f"{root}/panes", f"{root}/_checkpoints/panes")),
+        runner.drain("topic_pane_stream_quarantine",
+                     runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")),
+    ]
+    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
+    return runner.read_sink(spark, f"{root}/panes", _TOPIC_PANE_SCHEMA)
+
+
+def topic_pane_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panes per topic partition, tag initial and hour, released on month changes."""
+    root = job_folder(spark, "topic_pane_stream")
+    return run_topic_pane_stream(spark, _topic_lines(spark, source_dir), root)
+
+
 # -- expected results as DuckDB SQL, used by the tests ----------------------
 
 CLOSED_MONTHS_SQL = f"""WITH {STATS_CTE_SQL}

@@ -34,14 +34,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tagpulse.functions import month_label, whole_days, year_label
 
 STATE_SCHEMA = "last_month STRING, window_micros BIGINT, pane BIGINT, open_pane STRING"
-PANE_SCHEMA = (
-    "key STRING, window_micros BIGINT, pane BIGINT, fired BOOLEAN, tag STRING, creation_month STRING, "
+PANE_COLUMNS_SCHEMA = (
+    "window_micros BIGINT, pane BIGINT, fired BOOLEAN, tag STRING, creation_month STRING, "
     "questions BIGINT, closed_questions BIGINT, total_time_closing_ms BIGINT, total_score BIGINT, "
     "unique_users BIGINT, answer_count BIGINT"
 )
 _SUMS = ["closed", "time_to_close_ms", "score", "answer_count"]
 _OUT_COLS = [
-    "key", "window_micros", "pane", "fired", "tag", "creation_month", "questions", "closed_questions",
+    "window_micros", "pane", "fired", "tag", "creation_month", "questions", "closed_questions",
     "total_time_closing_ms", "total_score", "unique_users", "answer_count",
 ]
 
@@ -86,9 +86,8 @@ def _combine(parts: pd.DataFrame) -> pd.DataFrame:
     return out.reset_index()
 
 
-def _emit(parts: pd.DataFrame, key: str, fired: bool) -> pd.DataFrame:
-    return pd.DataFrame({
-        "key": key,
+def _emit(parts: pd.DataFrame, key: tuple, fired: bool) -> pd.DataFrame:
+    out = pd.DataFrame({
         "window_micros": parts["window_micros"].astype("int64"),
         "pane": parts["pane"].astype("int64"),
         "fired": fired,
@@ -101,12 +100,15 @@ def _emit(parts: pd.DataFrame, key: str, fired: bool) -> pd.DataFrame:
         "unique_users": parts["users"].map(len).astype("int64"),
         "answer_count": parts["answer_count"].astype("int64"),
     })[_OUT_COLS]
+    for i, value in enumerate(key):
+        out.insert(i, f"_key{i}", value)
+    return out
 
 
 def pane_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Advance one key by the rows of a micro-batch; yield released panes."""
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["seq", "tag_pos"], kind="stable").reset_index(drop=True)
+    rows = rows.sort_values(["_order", "tag_pos"], kind="stable").reset_index(drop=True)
     if state.exists:
         last_month, s_window, s_pane, s_open = state.get
     else:
@@ -133,7 +135,7 @@ def pane_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
     fired = parts["pane"].to_numpy() < parts["window_micros"].map(window_flags).to_numpy()
     later = parts["window_micros"].to_numpy() != last_window
 
-    out = [_emit(parts[fired], key[0], True), _emit(parts[~fired & later], key[0], False)]
+    out = [_emit(parts[fired], key, True), _emit(parts[~fired & later], key, False)]
     open_now = parts[~fired & ~later]
     state.update((str(month.iloc[-1]), last_window, int(window_flags.loc[last_window]), _open_pane_text(open_now)))
     yield pd.concat(out, ignore_index=True)
@@ -144,12 +146,16 @@ def pane_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def stream_panes(tag_rows: DataFrame, key: str = "tag_initial", time_col: str = "arrival_ts") -> DataFrame:
-    """Released panes of a stream of tag rows, keyed by ``key`` and with hour
-    windows of ``time_col``; append mode."""
+def stream_panes(
+    tag_rows: DataFrame, key=("tag_initial",), time_col: str = "arrival_ts", order_col: str = "seq"
+) -> DataFrame:
+    """Released panes of a stream of tag rows, keyed by the ``key`` columns,
+    ordered by (``order_col``, tag position) and with hour windows of
+    ``time_col``; append mode.  The key columns lead the output."""
+    key = [key] if isinstance(key, str) else list(key)
     rows = tag_rows.select(
-        F.col(key).cast("string").alias("key"),
-        "seq", "tag_pos",
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
+        F.col(order_col).cast("long").alias("_order"), "tag_pos",
         F.unix_micros(F.date_trunc("hour", time_col)).alias("window_micros"),
         "tag", "creation_month",
         F.col("closed").cast("long").alias("closed"),
@@ -158,15 +164,21 @@ def stream_panes(tag_rows: DataFrame, key: str = "tag_initial", time_col: str =
         "user_id",
         F.col("answer_count").cast("long").alias("answer_count"),
     )
-    return rows.groupBy("key").applyInPandasWithState(
-        pane_step, PANE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    key_schema = ", ".join(f"_key{i} {rows.schema[f'_key{i}'].dataType.simpleString()}" for i in range(len(key)))
+    out = rows.groupBy(*[f"_key{i}" for i in range(len(key))]).applyInPandasWithState(
+        pane_step, f"{key_schema}, {PANE_COLUMNS_SCHEMA}", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return out.select(*[F.col(f"_key{i}").alias(k) for i, k in enumerate(key)], *PANE_OUTPUT)
+
+
+PANE_OUTPUT = [c.split(" ")[0] for c in PANE_COLUMNS_SCHEMA.split(", ")]
 
 
-def pane_report(panes: DataFrame, key: str = "tag_initial") -> DataFrame:
+def pane_report(panes: DataFrame, key=("tag_initial",)) -> DataFrame:
     """Released panes as report rows with window and pane."""
+    key = [key] if isinstance(key, str) else list(key)
     return panes.select(
-        F.col("key").alias(key),
+        *key,
         F.timestamp_micros("window_micros").alias("window_start"),
         "pane", "fired", "tag",
         month_label("creation_month").alias("month"),

@@ -201,3 +201,14 @@ def test_quarantine_of_report_stream_holds_every_reject(spark, small, scratch):
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert same(quarantined.select("seq", "value", "reject_reason"), feed.reject_malformed(spark, small))
     assert out.schema == schemas.REPORT
+
+
+def test_topic_pane_stream_equals_batch_partition_panes_less_last_open(spark, small, scratch):
+    got = jobs.run_topic_pane_stream(spark, jobs._topic_lines(spark, small), f"{scratch}/out")
+    allp = batch_panes.partition_panes(spark, small)
+    key = ["partition", "tag_initial"]
+    last = allp.groupBy(*key).agg(F.max("window_start").alias("_last"))
+    want = allp.join(last, key).where(F.col("fired") | (F.col("window_start") != F.col("_last")))
+    cols = [*key, "window_start", "pane", "fired", "tag", "questions", "total_score", "unique_users"]
+    assert got.count() == want.count()
+    assert same(got.select(*cols), want.select(*cols))
