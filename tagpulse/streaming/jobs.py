@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
 from tagpulse.plans.feed import STATS_CTE_SQL, TAG_MONTH_STATS_SQL, report_columns_sql
-from tagpulse.session import job_folder, prefer_rocksdb_state
+from tagpulse.session import cut_lineage, job_folder, prefer_rocksdb_state
 from tagpulse.sources import feeds, tables
 from tagpulse.streaming import months, panes, runner
 
@@ -219,42 +219,83 @@ def _message_copies(rows: DataFrame, copies) -> DataFrame:
     )
 
 
-def merge_message_copies(table: tables.VersionedTable):
+_DEDUPE_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, "
+    "timestampType INT, copies BIGINT"
+)
+_MESSAGE_KEY = ["topic", "partition", "offset"]
+_BLOCK_KEY = ["topic", "partition", "block"]
+_STORED_MESSAGES_SCHEMA = (
+    "key BINARY, value BINARY, timestamp TIMESTAMP, timestampType INT, offset BIGINT, copies BIGINT, "
+    "last_batch BIGINT, topic STRING, partition INT, block BIGINT"
+)
+
+
+def merge_message_copies(spark: SparkSession, path: str, offsets_per_block: int):
     """A ``foreachBatch`` function keeping each message (topic, partition,
-    offset) once in ``table`` and adding up its copies across micro-batches.
-    Copies are identical rows, so any one of them stands for the message.  A
-    replayed batch id is skipped, so a restart counts nothing twice."""
+    offset) once in the table at ``path`` and adding up its copies across
+    micro-batches.  Copies are identical rows, so any one stands for the
+    message.
+
+    The table is partitioned by topic, partition and offset block, and a
+    micro-batch rewrites only the blocks it touches (dynamic partition
+    overwrite), so its cost follows the batch, not the table.  Every row keeps
+    the id of the batch that last changed it: when a batch is run again after
+    a failure, messages that the failed attempt already merged are not
+    counted again.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string(_STORED_MESSAGES_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.meta().get("batch_id", -1) >= batch_id:
+        fresh = _message_copies(batch, F.count(F.lit(1))).withColumn(
+            "block", F.call_function("div", F.col("offset"), F.lit(offsets_per_block).cast("long"))
+        )
+        # One entry per (topic, partition, block) of the micro-batch.
+        touched = [tuple(r) for r in fresh.select(*_BLOCK_KEY).distinct().collect()]
+        if not touched:
             return
-        stored = table.read()
-        fresh = _message_copies(batch, F.count(F.lit(1))).select(*stored.columns)
-        merged = _message_copies(stored.unionByName(fresh), F.sum("copies"))
-        table.commit(merged.select(*stored.columns), meta={"batch_id": batch_id})
+        stored = spark.createDataFrame([], schema)
+        if tables.path_exists(spark, path):
+            cond = None
+            for topic_name, part, block in touched:
+                term = (F.col("topic") == topic_name) & (F.col("partition") == part) & (F.col("block") == block)
+                cond = term if cond is None else cond | term
+            stored = spark.read.schema(schema).parquet(path).where(cond)
+        applied = stored.where(F.col("last_batch") >= batch_id).select(*_MESSAGE_KEY)
+        new = fresh.join(applied, _MESSAGE_KEY, "left_anti").withColumn("last_batch", F.lit(batch_id).cast("long"))
+        both = stored.unionByName(new.select(*stored.columns))
+        merged = both.groupBy(*_MESSAGE_KEY, "block").agg(
+            F.first("key").alias("key"), F.first("value").alias("value"),
+            F.first("timestamp").alias("timestamp"), F.first("timestampType").alias("timestampType"),
+            F.sum("copies").alias("copies"), F.max("last_batch").alias("last_batch"),
+        )
+        # Materialised first: the blocks read above are the ones replaced.
+        merged = cut_lineage(merged)
+        merged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*_BLOCK_KEY).parquet(path)
 
     return apply
 
 
-_DEDUPE_SCHEMA = (
-    "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, "
-    "timestampType INT, copies BIGINT"
-)
-
-
-def run_topic_dedupe(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+def run_topic_dedupe(
+    spark: SparkSession, messages: DataFrame, root: str, offsets_per_block: int = 1_000_000
+) -> DataFrame:
     """Stream messages into a table holding each message once with its copies."""
     from pyspark.sql.types import _parse_datatype_string
 
-    table = tables.VersionedTable(spark, f"{root}/messages", _parse_datatype_string(_DEDUPE_SCHEMA))
-    table.create_if_absent()
+    path = f"{root}/messages"
     writer = (
         messages.writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/_checkpoints/messages")
-        .foreachBatch(merge_message_copies(table))
+        .foreachBatch(merge_message_copies(spark, path, offsets_per_block))
     )
     runner.drain("topic_dedupe", writer)
-    return table.read()
+    if not tables.path_exists(spark, path):
+        return spark.createDataFrame([], _parse_datatype_string(_DEDUPE_SCHEMA))
+    stored = spark.read.schema(_parse_datatype_string(_STORED_MESSAGES_SCHEMA)).parquet(path)
+    return stored.select(*_parse_datatype_string(_DEDUPE_SCHEMA).fieldNames())
 
 
 def topic_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -212,3 +212,20 @@ def test_topic_pane_stream_equals_batch_partition_panes_less_last_open(spark, sm
     cols = [*key, "window_start", "pane", "fired", "tag", "questions", "total_score", "unique_users"]
     assert got.count() == want.count()
     assert same(got.select(*cols), want.select(*cols))
+
+
+def test_topic_dedupe_replayed_batch_adds_no_copies(spark, small, scratch):
+    path = f"{scratch}/messages"
+    apply = jobs.merge_message_copies(spark, path, offsets_per_block=50)
+    batch = feeds.topic_messages(spark, small).limit(300)
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+
+    def copies():
+        return {(r.partition, r.offset): r.copies for r in spark.read.parquet(path).collect()}
+
+    apply(batch, 0)
+    once = copies()
+    apply(batch, 0)
+    assert copies() == once
+    apply(batch, 1)
+    assert copies() == {k: 2 * v for k, v in once.items()}
