@@ -64,3 +64,62 @@ def test_full_history_quarantines_both_raw_sources(spark, small, scratch):
     assert messages.exceptAll(topic.topic_reject_quarantine(spark, small)).count() == 0
     assert lines.count() == feed.reject_malformed(spark, small).count()
     assert messages.count() == topic.topic_reject_quarantine(spark, small).count()
+
+
+def test_topic_key_mismatch_on_built_messages(spark, scratch):
+    # Made-up messages: keys and lines invented for the test, with copies,
+    # missing keys, a tombstone, a blank line, a header and a corrupt id.
+    line = "{},2019-08-29T15:07:29Z,NA,NA,1,7,0,java"
+    rows = [
+        (b"900001", line.format("900001").encode(), 0, 100),
+        (b"900002", line.format("900009").encode(), 0, 101),
+        (b"900002", line.format("900009").encode(), 0, 101),
+        (None, line.format("900003").encode(), 0, 102),
+        (b"900004", None, 1, 200),
+        (b"900005", b"", 1, 201),
+        (b"900006", b"id,creation_date,closed_date,deletion_date,score,user_id,answer_count,tags", 1, 202),
+        (b"900007", line.format("9000\xff07").encode("latin-1"), 1, 203),
+        (b"900008", line.format("900008").encode(), 1, 204),
+    ]
+    messages = spark.createDataFrame(
+        [(k, v, "questions-live", p, o, T0, 0) for k, v, p, o in rows], schemas.TOPIC_MESSAGES
+    )
+    messages.write.parquet(f"{scratch}/topic_messages.parquet")
+    got = {
+        (r.partition, r.offset): (r.key, r.line_id, r.reject_reason, r.copies)
+        for r in topic.topic_key_mismatch(spark, scratch).collect()
+    }
+    assert got == {
+        (0, 101): ("900002", "900009", None, 2),
+        (1, 201): ("900005", "", "too_few_fields", 1),
+        (1, 202): ("900006", "id", "bad_timestamp", 1),
+        (1, 203): ("900007", "9000�07", None, 1),
+    }
+
+
+def _brute_force_key_mismatch(folder):
+    import collections
+    import re
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{folder}/topic_messages.parquet", columns=["key", "value", "topic", "partition", "offset"])
+    found = collections.Counter()
+    for r in table.to_pylist():
+        if r["key"] is None or r["value"] is None:
+            continue
+        key = r["key"].decode("utf-8", "replace")
+        line_id = re.sub(",+$", "", r["value"].decode("utf-8", "replace")).split(",")[0]
+        if key != line_id:
+            found[(r["topic"], r["partition"], r["offset"], key, line_id)] += 1
+    return sorted((*k, n) for k, n in found.items())
+
+
+def test_topic_key_mismatch_matches_brute_force(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = f"{data_root}/{name}"
+        got = sorted(
+            (r.topic, r.partition, r.offset, r.key, r.line_id, r.copies)
+            for r in topic.topic_key_mismatch(spark, folder).collect()
+        )
+        assert got == _brute_force_key_mismatch(folder)
