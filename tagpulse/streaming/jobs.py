@@ -258,11 +258,20 @@ def merge_message_copies(spark: SparkSession, path: str, offsets_per_block: int)
             return
         stored = spark.createDataFrame([], schema)
         if tables.path_exists(spark, path):
-            cond = None
-            for topic_name, part, block in touched:
-                term = (F.col("topic") == topic_name) & (F.col("partition") == part) & (F.col("block") == block)
-                cond = term if cond is None else cond | term
-            stored = spark.read.schema(schema).parquet(path).where(cond)
+            # One flat IN over the partition columns: it prunes the folders to
+            # the touched blocks and stays shallow however many blocks a
+            # micro-batch touches.
+            touched_keys = [
+                F.struct(
+                    F.lit(topic_name).cast("string").alias("topic"),
+                    F.lit(part).cast("int").alias("partition"),
+                    F.lit(block).cast("long").alias("block"),
+                )
+                for topic_name, part, block in touched
+            ]
+            stored = spark.read.schema(schema).parquet(path).where(
+                F.struct(*_BLOCK_KEY).isin(*touched_keys)
+            )
         applied = stored.where(F.col("last_batch") >= batch_id).select(*_MESSAGE_KEY)
         new = fresh.join(applied, _MESSAGE_KEY, "left_anti").withColumn("last_batch", F.lit(batch_id).cast("long"))
         both = stored.unionByName(new.select(*stored.columns))

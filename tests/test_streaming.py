@@ -229,3 +229,17 @@ def test_topic_dedupe_replayed_batch_adds_no_copies(spark, small, scratch):
     assert copies() == once
     apply(batch, 1)
     assert copies() == {k: 2 * v for k, v in once.items()}
+
+
+def test_topic_dedupe_merges_a_batch_touching_many_blocks(spark, small, scratch):
+    # One offset per block: the second batch reads back every block it touches.
+    path = f"{scratch}/messages"
+    apply = jobs.merge_message_copies(spark, path, offsets_per_block=1)
+    batch = feeds.topic_messages(spark, small)
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+    apply(batch, 0)
+    once = {(r.partition, r.offset): r.copies for r in spark.read.parquet(path).collect()}
+    assert len(once) == batch.select("partition", "offset").distinct().count()
+    apply(batch, 1)
+    twice = {(r.partition, r.offset): r.copies for r in spark.read.parquet(path).collect()}
+    assert twice == {k: 2 * v for k, v in once.items()}
