@@ -114,7 +114,7 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"fingerprint": np.repeat(some, len(kept)), "variant": near.ravel().view(np.int64)})
 
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a number, as few small rows become many
-    keys = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct().mapInArrow(emit, "fingerprint long, variant long")
+    keys = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint").mapInArrow(emit, "fingerprint long, variant long")
     met = cut_lineage(
         keys.groupBy("variant").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
     )
