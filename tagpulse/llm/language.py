@@ -91,7 +91,7 @@ def mixture(likelihood: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Share of each language in the best set of each row, from the log-likelihoods of its words."""
     shares = np.zeros((n, likelihood.shape[1]))
     present, begin, count = np.unique(rows, return_index=True, return_counts=True)
-    if not len(present):
+    if not shares.size or not len(present):
         return shares
     p = np.exp(likelihood - likelihood.max(1, keepdims=True))
     of = np.repeat(np.arange(len(present)), count)

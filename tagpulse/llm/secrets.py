@@ -18,7 +18,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.spark import lookup
+from tagpulse.llm.spark import lookup, unused
 
 
 @dataclass(frozen=True)
@@ -129,16 +129,17 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text
     docs = docs.drop(name)
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = candidates(docs, rules, text_col)
-    marked = docs.withColumn("_digest", F.xxhash64(text_col))
+    digest, kinds = unused(docs, "digest"), unused(docs, "kinds")
+    marked = docs.withColumn(digest, F.xxhash64(text_col))
     if found is not None:
-        marked = marked.join(lookup(found.select(F.col("digest").alias("_digest"), F.col("kinds").alias("_kinds"))), "_digest", "left")
+        marked = marked.join(lookup(found.select(F.col("digest").alias(digest), F.col("kinds").alias(kinds))), digest, "left")
     every = []
     for order, rule in enumerate(rules):
         here = F.transform(spans(text, rule), lambda x: F.struct(
             x["start"].alias("start"), F.lit(order).alias("order"), x["end"].alias("end"), F.lit(rule.kind).alias("kind")
         ))
         none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-        likely = F.array_contains("_kinds", rule.kind) if trigram_query(rule.regex) else F.lit(True)
+        likely = F.array_contains(kinds, rule.kind) if trigram_query(rule.regex) else F.lit(True)
         here = F.when(likely & text.rlike(rule.regex), here).otherwise(none)
         every.append(here)
     ordered = F.array_sort(F.concat(*every))
@@ -148,7 +149,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with each secret replaced by ``mark``; secrets that overlap become one mark."""
-    text = F.col(text_col)
+    text, secrets = F.col(text_col), unused(docs, "secrets")
 
     def step(done: Column, x: Column) -> Column:
         between = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
@@ -156,9 +157,9 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "te
         return F.struct(F.greatest(done["at"], x["end"]).alias("at"), joined.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_secrets", start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-    out = scan(docs, rules, text_col, "_secrets")
-    return out.withColumn(text_col, F.when(F.size("_secrets") > 0, clean).otherwise(text)).select(*docs.columns)
+    clean = F.aggregate(secrets, start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
+    out = scan(docs, rules, text_col, secrets)
+    return out.withColumn(text_col, F.when(F.size(secrets) > 0, clean).otherwise(text)).select(*docs.columns)
 
 
 def digest(found: Column, kinds: tuple[str, ...] | None = None) -> Column:

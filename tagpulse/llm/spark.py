@@ -18,3 +18,11 @@ def lookup(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """
     table = cut_lineage(table)
     return F.broadcast(table) if table.count() <= most else table
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
