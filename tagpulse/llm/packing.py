@@ -29,7 +29,7 @@ CAPACITY = 2048
 GROUP_PIECES = 8192
 SEPARATOR = 0
 #: Words whose ids a task remembers; beyond that it starts anew.
-CACHE_WORDS = 2_000_000
+CACHE_WORDS = 500_000
 
 
 def default_tokenizer() -> str:
@@ -54,7 +54,7 @@ class WordIds:
 
     def _forget(self) -> None:
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-        self.keys, self.places = np.zeros(1 << 22, np.uint64), np.full(1 << 22, -1)
+        self.keys, self.places = np.zeros(1 << 20, np.uint64), np.full(1 << 20, -1)
 
     def _find(self, h: np.ndarray) -> np.ndarray:
         """The place of each hash among the known words, or -1: a table with open addressing."""

@@ -4,7 +4,7 @@ The functions work on the UTF-8 bytes of an Arrow string column: ``data`` holds
 the bytes of all texts, ``bounds`` where each text begins and ends.  Nulls are
 empty texts.  Words are runs of bytes of a class, so they never reach from one
 text into the next.  Memory is about 60 bytes per byte of text in work, which
-``slices`` keeps to a few megabytes or to one text, whichever is more.
+``slices`` keeps to some megabytes or to one text, whichever is more.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 SLICE_ROWS = 4096
 
 _BYTES = np.arange(256)
