@@ -113,8 +113,11 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
                 near = some.view(np.uint64)[:, None] & kept ^ flipped
                 yield pa.RecordBatch.from_pydict({"fingerprint": np.repeat(some, len(kept)), "variant": near.ravel().view(np.int64)})
 
-    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a number, as few small rows become many
-    keys = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint").mapInArrow(emit, "fingerprint long, variant long")
+    # Few small rows become many, so they are dealt to all tasks.  By another key than distinct's: Spark would leave out
+    # a second shuffle by the same one, and then make one task of the small rows.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+    keys = dealt.mapInArrow(emit, "fingerprint long, variant long")
     met = cut_lineage(
         keys.groupBy("variant").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
     )
