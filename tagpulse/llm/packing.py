@@ -28,7 +28,7 @@ from tagpulse.session import cut_lineage
 CAPACITY = 2048
 GROUP_PIECES = 8192
 SEPARATOR = 0
-#: Words whose ids a task remembers; beyond that it starts anew.
+#: Words whose ids a task remembers; beyond that it starts anew, with room for all words of the texts at hand.
 CACHE_WORDS = 500_000
 
 
@@ -52,9 +52,10 @@ class WordIds:
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
         self._forget()
 
-    def _forget(self) -> None:
+    def _forget(self, words: int = 0) -> None:
+        size = 1 << (2 * max(words, CACHE_WORDS)).bit_length()
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-        self.keys, self.places = np.zeros(1 << 20, np.uint64), np.full(1 << 20, -1)
+        self.keys, self.places = np.zeros(size, np.uint64), np.full(size, -1)
 
     def _find(self, h: np.ndarray) -> np.ndarray:
         """The place of each hash among the known words, or -1: a table with open addressing."""
@@ -78,12 +79,12 @@ class WordIds:
         place = self._find(h)
         if (place < 0).any():
             new, first = np.unique(h[place < 0], return_index=True)
+            if len(self.starts) + len(new) > len(self.keys) // 2:
+                self._forget(len(np.unique(h)))
+                return self(data, bounds)
             first = np.flatnonzero(place < 0)[first]
             whole = data.tobytes()
             words = [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            if len(self.starts) + len(new) > CACHE_WORDS and len(self.starts) > 1:
-                self._forget()
-                return self(data, bounds)
             self._learn(new, words)
             place = self._find(h)
         length = self.starts[place + 1] - self.starts[place]

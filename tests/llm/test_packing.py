@@ -29,6 +29,14 @@ def test_ids_of_cut_texts_equal_those_of_whole_texts(tokenizer, odd_texts):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == tokenizer.encode(one, add_special_tokens=False).ids, repr(one)
 
 
+def test_texts_with_more_words_than_a_task_remembers(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_WORDS", 8)
+    find = packing.WordIds(packing.default_tokenizer())
+    for texts in (["one two"], ["a b c d e f g"], [" ".join(chr(97 + i % 26) * (i // 26 + 1) for i in range(90)), "one"], ["two"]):
+        ids, _ = find(*text.texts(pa.array(texts)))
+        assert ids.tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
+
+
 def test_packed_pieces_give_back_every_document(documents, tokenizer, odd_texts):
     draw = random.Random(3)
     texts = odd_texts + [" ".join(draw.choices(["red", "green", "blue!", "don't"], k=draw.choice([3, 40, 700, 1500, 2047, 2048, 5000]))) for _ in range(60)]
