@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import text
 from tagpulse.llm.simhash import majority
+from tagpulse.llm.spark import map_batches
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -61,14 +62,14 @@ def contaminated(
     doc = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kinds = doc.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     schema = f"`{id_col}` {kinds[0]}, `{item_col}` {kinds[1]}, similarity double, first_word long"
-    found = [doc.mapInArrow(_search(part, id_col, item_col, similarity), schema) for part in _parts(benchmark, item_col, item_text_col)]
+    found = [doc.transform(map_batches, _search(part, id_col, item_col, similarity), schema) for part in _parts(benchmark, item_col, item_text_col)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage; all columns and all other rows stay."""
     for part in _parts(benchmark, options.get("item_col", "item_id"), options.get("item_text_col", "text")):
-        docs = docs.mapInArrow(_keep(part, text_col, options.get("similarity", SIMILARITY)), docs.schema)
+        docs = docs.transform(map_batches, _keep(part, text_col, options.get("similarity", SIMILARITY)), docs.schema)
     return docs
 
 

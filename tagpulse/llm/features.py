@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import text
+from tagpulse.llm.spark import map_batches
 
 BITS = 18
 PREFIXES = (5, 6, 7)
@@ -88,7 +89,7 @@ def sample(docs: DataFrame, labels: DataFrame, label: Column, key_col: str = "do
             found = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(buckets, pa.int32()))
             yield pa.RecordBatch.from_pydict({"key": batch.column("key").cast(pa.string()), "label": batch.column("label"), "buckets": found})
 
-    found = texts.select("key", "label", "text").mapInArrow(run, "key string, label int, buckets array<int>").toArrow().sort_by("key")
+    found = texts.select("key", "label", "text").transform(map_batches, run, "key string, label int, buckets array<int>").toArrow().sort_by("key")
     if not len(found):
         return Sample(*(np.zeros(0, np.int64),) * 4)
     lists = found.column("buckets").combine_chunks()

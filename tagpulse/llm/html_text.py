@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import text
-from tagpulse.llm.spark import lookup
+from tagpulse.llm.spark import lookup, map_batches
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|$)"
@@ -140,7 +140,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                 pa.schema({"host": pa.string(), "path": pa.string(), "votes": pa.int64()}),
             )
 
-    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, votes long")
+    votes = rows.select("host", "html").transform(map_batches, vote, "host string, path string, votes long")
     total = votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
     winners = total.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path"))
 
@@ -153,4 +153,4 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     kind = rows.schema["id"].dataType.simpleString()
     joined = rows.join(lookup(winners), "host", "left").select("id", "url", "html", "path")
-    return joined.mapInArrow(read, f"`{id_col}` {kind}, `{url_col}` string, text string, n_chars long")
+    return joined.transform(map_batches, read, f"`{id_col}` {kind}, `{url_col}` string, text string, n_chars long")

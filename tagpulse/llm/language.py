@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import text
+from tagpulse.llm.spark import map_batches
 
 UNKNOWN = "und"
 BUCKET_BITS = 15
@@ -79,7 +80,7 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", key_col
             yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(at), pa.string()), "bucket": at, "n": found[at]})
 
     pairs = chosen.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    table = pairs.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    table = pairs.transform(map_batches, count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(map(str, counts))
     found = np.full((1 << BUCKET_BITS, len(languages)), 0.5)
     column = np.searchsorted(languages, np.array(table.column("lang").to_pylist(), dtype=str)) if len(table) else np.zeros(0, int)
@@ -150,7 +151,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
                 "languages": pa.array(chosen, pa.list_(pa.string())),
             })
 
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double, languages array<string>")
+    return rows.transform(map_batches, run, f"`{id_col}` {kind}, lang_pred string, score double, languages array<string>")
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least: float = 0.4) -> DataFrame:
@@ -161,4 +162,4 @@ def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least
             shares = np.hstack((_shares(model, batch.column(text_col)), np.zeros((batch.num_rows, 1))))
             yield batch.filter(pa.array(shares.max(1) >= least))
 
-    return docs.where(has_letters(docs[text_col])).mapInArrow(run, docs.schema)
+    return docs.where(has_letters(docs[text_col])).transform(map_batches, run, docs.schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagpulse.llm import text
+from tagpulse.llm.spark import map_batches
 from tagpulse.session import cut_lineage
 
 CAPACITY = 2048
@@ -48,6 +49,7 @@ class WordIds:
     _ascii = text.LETTER & (np.arange(256) < 0x80)
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
         self._forget()
@@ -158,7 +160,7 @@ def pieces(
                 "ids": pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(at), pa.py_buffer(ids)]).cast(pa.binary()),
             })
 
-    return chosen.mapInArrow(run, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
+    return chosen.transform(map_batches, run, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
 
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

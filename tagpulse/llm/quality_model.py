@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tagpulse.llm import features, text
+from tagpulse.llm.spark import map_batches
 
 
 @dataclass
@@ -76,4 +77,4 @@ def grade(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                 {id_col: batch.column("id"), "expected_grade": tail.sum(1), "tail_probability": chance, "kept": chance >= least_chance}
             )
 
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, expected_grade double, tail_probability double, kept boolean")
+    return rows.transform(map_batches, run, f"`{id_col}` {kind}, expected_grade double, tail_probability double, kept boolean")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tagpulse.llm import text
+from tagpulse.llm.spark import map_batches
 
 #: The largest share of characters that may lie in word sequences of each length seen before.
 NGRAM_LIMITS = {5: 0.30, 8: 0.27, 10: 0.25}
@@ -54,7 +55,7 @@ def repetition(
             found = measures(*text.texts(batch.column("text")), ngram_limits, line_limit)
             yield pa.RecordBatch.from_pydict({id_col: batch.column("id"), **found})
 
-    return chosen.mapInArrow(run, f"`{id_col}` {kind}, {MEASURES}")
+    return chosen.transform(map_batches, run, f"`{id_col}` {kind}, {MEASURES}")
 
 
 def measures(data: np.ndarray, bounds: np.ndarray, ngram_limits: dict[int, float], line_limit: float) -> dict[str, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import text
 from tagpulse.llm.components import components
-from tagpulse.llm.spark import lookup
+from tagpulse.llm.spark import lookup, map_batches
 from tagpulse.session import cut_lineage
 
 SHINGLE = 3
@@ -47,7 +47,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found = simhash(*text.texts(batch.column("text")), shingle).view(np.int64)
             yield pa.RecordBatch.from_pydict({id_col: batch.column("id"), "fingerprint": found})
 
-    return chosen.mapInArrow(run, f"`{id_col}` {kind}, fingerprint long")
+    return chosen.transform(map_batches, run, f"`{id_col}` {kind}, fingerprint long")
 
 
 def simhash(data: np.ndarray, bounds: np.ndarray, shingle: int) -> np.ndarray:
@@ -117,7 +117,7 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     # a second shuffle by the same one, and then make one task of the small rows.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
-    keys = dealt.mapInArrow(emit, "fingerprint long, variant long")
+    keys = dealt.transform(map_batches, emit, "fingerprint long, variant long")
     met = cut_lineage(
         keys.groupBy("variant").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
     )

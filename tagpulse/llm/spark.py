@@ -1,7 +1,9 @@
-"""Small helpers for jobs that look up a derived table from the rows of a large one."""
+"""Small helpers of the jobs: bounded batches, lookup tables and free column names."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,15 @@ from tagpulse.session import cut_lineage
 #: Up to this many rows of two or three short columns, tens of megabytes, a table is sent to every executor.
 BROADCAST_ROWS = 500_000
 
+#: Rows go to Python in batches of about so many bytes, as 10,000 long texts at once could fill a task's memory.
+BATCH_BYTES = "4m"
+
+
+def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` with batches of about BATCH_BYTES, which the session keeps as its setting."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
 
 def lookup(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Write ``table`` to the checkpoint folder, count it, and mark it for broadcast if it has at most ``most`` rows.

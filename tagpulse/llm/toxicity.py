@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tagpulse.llm import features, text
+from tagpulse.llm.spark import map_batches
 
 #: Common English insults.
 LEXICON = (
@@ -111,4 +112,4 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             found = features.sigmoid(features.sums(model.weights, batch.column("text")) + model.offset)
             yield pa.RecordBatch.from_pydict({id_col: batch.column("id"), "score": found, "predicted": pa.array(found >= threshold).cast(pa.int32())})
 
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, score double, predicted int")
+    return rows.transform(map_batches, run, f"`{id_col}` {kind}, score double, predicted int")
