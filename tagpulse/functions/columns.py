@@ -20,10 +20,10 @@ ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 # fraction and an optional Z or +hh:mm / -hh:mm offset.
 ISO_INSTANT = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    "(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    "(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\\z"
 )
 
-SIGNED_DECIMAL = "^[+-]?[0-9]+$"
+SIGNED_DECIMAL = "^[+-]?[0-9]+\\z"
 
 # English three-letter month names for months 01 to 12, in calendar order.
 MONTH_ABBREVIATIONS = [
@@ -44,7 +44,7 @@ def feed_fields(value) -> Column:
     Matches Java's ``split(",")``: trailing empty strings are removed, an
     empty line gives one empty field.
     """
-    return F.split(F.regexp_replace(_col(value), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_col(value), ",+\\z", ""), ",", -1)
 
 
 def strip_ascii_whitespace(c) -> Column:
@@ -69,8 +69,9 @@ def parse_instant(c) -> Column:
     impossible day, a week date or ``NA``.
     """
     s = strip_ascii_whitespace(c)
+    in_micros = F.regexp_replace(s, "([.][0-9]{6})[0-9]+", "$1")
     return F.when(
-        s.rlike(ISO_INSTANT), F.date_trunc("millisecond", s.try_cast("timestamp"))
+        s.rlike(ISO_INSTANT), F.date_trunc("millisecond", in_micros.try_cast("timestamp"))
     )
 
 
@@ -96,7 +97,7 @@ def split_tag_field(c) -> Column:
     holding one empty string.  Items are kept exactly as written.
     """
     field = _col(c)
-    stripped = F.regexp_replace(field, "\\|+$", "")
+    stripped = F.regexp_replace(field, "\\|+\\z", "")
     return (
         F.when(field.isNull(), F.lit(None))
         .when(field == F.lit(""), F.array(F.lit("")))

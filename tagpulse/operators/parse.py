@@ -101,26 +101,14 @@ def reject_malformed(lines: DataFrame, keep=("seq",)) -> DataFrame:
 
 
 def strict_parse(lines: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:
-    """As :func:`parse_questions`, but any invalid line fails the job.
+    """As :func:`parse_questions`, but any invalid line fails the call.
 
-    The check sits in a filter over every classified line, so projecting or
-    filtering the result cannot prune it away: ``raise_error`` is evaluated
-    for each line before the valid ones are kept.
+    All lines are examined before a row is returned, so whatever the caller
+    then filters, limits or leaves out of the result can't skip the check.
     """
     classified = classify_lines(lines, keep)
-    message = F.concat(
-        F.lit("malformed feed line: reason="),
-        F.col("reject_reason"),
-        F.lit(" value="),
-        F.coalesce(F.col("value"), F.lit("<null>")),
-        *(
-            [F.lit(" seq="), F.col("seq").cast("string")]
-            if "seq" in keep else []
-        ),
-    )
-    checked = classified.where(
-        F.when(F.col("reject_reason").isNull(), F.lit(True)).otherwise(
-            F.raise_error(message).cast("boolean")
-        )
-    )
-    return checked.select(*keep, *_QUESTION_FIELDS)
+    bad = F.struct(*keep, "reject_reason", "value")
+    first = rejected_lines(classified, keep).agg(F.min(bad).alias("bad")).first().bad
+    if first is not None:
+        raise ValueError(f"malformed feed line: {first.asDict()}")
+    return valid_questions(classified, keep)

@@ -144,17 +144,17 @@ def answer_total(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_unique_users(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Distinct askers per (tag, month) from a HyperLogLog++ sketch.
+def approx_unique_users(spark: SparkSession, source_dir: str, lg_buckets: int = 12) -> DataFrame:
+    """Distinct askers per (tag, month) from HyperLogLog sketches.
 
-    The sketch is a fixed-size aggregation buffer, so a hot group costs no more
-    memory than a cold one and no (group, user) de-duplication shuffle is
-    needed.  ``rsd`` 0.02 keeps estimates well inside a 10 % error bound;
-    small groups are counted exactly by the sketch's sparse mode.
+    A sketch is of bounded size, so a hot group costs little more memory than a
+    cold one and no (group, user) de-duplication shuffle is needed.  Small groups
+    are kept as a list of values and counted nearly exactly; with 2 to the
+    ``lg_buckets`` buckets the others are off by about 1.6 % at one sigma.
     """
     rows = tag_rows(spark, source_dir)
     return rows.groupBy("tag", "creation_month").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("long").alias("unique_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_buckets))).alias("unique_users")
     )
 
 
@@ -169,7 +169,7 @@ def format_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # DuckDB's TIMESTAMP cast ignores offsets.
 
 _WS = r"'[ \t\n\x0B\f\r]'"
-_ISO = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?'"
+_ISO = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?'"
 
 
 def _sql_instant(s: str) -> str:

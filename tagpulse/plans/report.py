@@ -109,7 +109,7 @@ def table_layout(spark: SparkSession, source_dir: str, buckets: int = 4) -> Data
     location = f"{job_folder(spark, 'table_layout')}/report"
     name = f"report_by_tag_{uuid.uuid4().hex[:8]}"
     tables.create_table(spark, name, schemas.REPORT, location, bucket_column="tag", buckets=buckets)
-    tables.write_range_bucketed(feeds.report_history(spark, source_dir), name, "tag", buckets)
+    tables.write_range_laid(feeds.report_history(spark, source_dir), name, "tag")
     return spark.table(name)
 
 
@@ -206,8 +206,8 @@ def run_partitioned_write(spark: SparkSession, lines: DataFrame, table_root: str
     classified = parse.classify_lines(lines)
     q = parse.valid_questions(classified).withColumn("creation_month", month_key("creation_date"))
     _quarantine(spark, quarantine_root).commit(parse.rejected_lines(classified))
-    # Rows of one month go to one writer task per partition folder.
-    laid = q.repartition("creation_month")
+    # Rows of a month go to few writer tasks; a large month is split.
+    laid = q.hint("rebalance", "creation_month")
     table = tables.VersionedTable(spark, table_root, schemas.QUESTIONS_BY_MONTH)
     return table.commit(laid, partition_by=["creation_month"]).select(*schemas.QUESTIONS_BY_MONTH.fieldNames())
 
@@ -260,7 +260,7 @@ def run_incremental_backfill(spark: SparkSession, lines: DataFrame, root: str) -
         ).select(*MONTH_KEY, "user_id")
         users = users.join(seen, [*MONTH_KEY, "user_id"], "left_anti")
     users_part = f"{root}/users/run={run_id}"
-    users.repartition("creation_month", "tag").write.partitionBy("creation_month").parquet(users_part)
+    users.hint("rebalance", "creation_month").write.partitionBy("creation_month").parquet(users_part)
     added = spark.read.parquet(users_part).groupBy(*MONTH_KEY).agg(
         F.count(F.lit(1)).alias("unique_users")
     )

@@ -31,13 +31,17 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job-owned tables.
 
-    Taken from ``spark.checkpoint.dir``; when the session has none, the
-    warehouse folder (where managed tables live) is used instead.
+    Taken from ``spark.checkpoint.dir``.  A session without one may use the
+    warehouse folder if it runs on this machine alone; on a cluster that could
+    be a separate local disk of each machine, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

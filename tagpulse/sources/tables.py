@@ -93,9 +93,11 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(m["data"]) if self.schema else \
             self.spark.read.parquet(m["data"])
 
-    def commit(self, df: DataFrame, meta: dict | None = None, partition_by=None) -> DataFrame:
+    def commit(self, df: DataFrame, meta=None, partition_by=None) -> DataFrame:
         """Write ``df`` as the next version and commit it; returns the new content.
 
+        ``meta`` is a dict, or a function that gives one from the data's folder.
+
         The data goes to a folder no other run uses; the commit file is
         written only after the write job succeeded.  Two writers racing for
         the same version number fail at the rename instead of both winning.
@@ -106,7 +108,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data)
-        record = {"version": nxt, "data": data, **(meta or {})}
+        record = {"version": nxt, "data": data, **((meta(data) if callable(meta) else meta) or {})}
         _write_small_file(self.spark, f"{self.root}/{_COMMITS}/{nxt:08d}.json", json.dumps(record))
         return self.read()
 
@@ -153,15 +155,15 @@ def create_table(
     return not existed
 
 
-def write_range_bucketed(
-    df: DataFrame, name: str, column: str, buckets: int, ranges: int | None = None
-) -> None:
-    """Insert ``df`` into a bucketed table, each task holding one contiguous
-    range of ``column`` sorted within, so every file covers one range of one
-    bucket in order.  ``ranges`` defaults to the shuffle partition count."""
+def write_range_laid(df: DataFrame, name: str, column: str, ranges: int | None = None) -> None:
+    """Insert ``df`` into a table, each task holding one contiguous range of
+    ``column`` sorted within, so every file covers one range in order.  The
+    other columns cut a frequent value of ``column`` into several ranges.
+    ``ranges`` defaults to the shuffle partition count."""
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, column).sortWithinPartitions(column)
+    rest = [c for c in df.columns if c != column]
+    laid = df.repartitionByRange(n, column, *rest).sortWithinPartitions(column)
     laid.write.insertInto(name)
 
 

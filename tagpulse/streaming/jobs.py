@@ -3,31 +3,28 @@ report table.
 
 Each ``run_*`` function starts its queries against explicit folders and
 drains what is available; run it again with the same folders to resume from
-committed progress.  For a live deployment, call the ``*_queries`` builders
-and start the writers with a processing-time trigger instead.  The
+committed progress.  For a live deployment, pass a processing-time trigger.  The
 ``(spark, source_dir)`` forms stream the stored tables of ``source_dir`` into
 a fresh job folder and return what was written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
+from tagpulse.plans import topic
 from tagpulse.plans.feed import STATS_CTE_SQL, TAG_MONTH_STATS_SQL, report_columns_sql
-from tagpulse.session import cut_lineage, job_folder, prefer_rocksdb_state
+from tagpulse.session import job_folder, prefer_rocksdb_state
 from tagpulse.sources import feeds, tables
 from tagpulse.streaming import months, panes, runner
 
 LINE_KEEP = ("seq", "arrival_ts")
 TOPIC_KEEP = ("partition", "offset", "arrival_ts")
-_TOTALS_SCHEMA = (
-    "tag STRING, creation_month STRING, questions BIGINT, closed_questions BIGINT, "
-    "total_time_closing_ms BIGINT, total_score BIGINT, unique_users BIGINT, answer_count BIGINT"
-)
-
 
 def stream_tag_rows(lines: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
     """(tag rows of valid lines, rejected lines) of a stream of raw lines."""
@@ -52,75 +49,67 @@ def _topic_lines(spark, source_dir, max_files_per_trigger=None):
 
 # -- monthly totals on a stream ------------------------------------------------
 
+def run_month_totals(
+    rows: DataFrame, root: str, name: str, grace_days: int | None = 0, trigger: dict | None = None
+) -> tuple[DataFrame, runner.StreamRun]:
+    """Stream tag rows into monthly totals under ``root``; see :mod:`tagpulse.streaming.months`."""
+    totals = months.MonthTotals(rows.sparkSession, f"{root}/totals", grace_days)
+    wanted = rows.select("tag", "creation_month", "creation_date", *tags.TAG_ROW_MEASURES)
+    writer = wanted.writeStream.option("checkpointLocation", f"{root}/_checkpoints/totals").foreachBatch(totals.add)
+    run = runner.drain(name, writer, trigger)
+    run.late_rows_dropped = totals.late_rows()
+    return totals.read(), run
+
+
 def run_closed_months(
-    spark: SparkSession, lines: DataFrame, root: str, grace_days: int | None = None
+    spark: SparkSession, lines: DataFrame, root: str, grace_days: int = 0, trigger: dict | None = None
 ) -> tuple[DataFrame, runner.StreamRun]:
-    """Stream closed-month totals of raw lines into ``root/totals``."""
+    """Stream closed-month totals of raw lines into ``root``."""
     rows, _ = stream_tag_rows(lines, LINE_KEEP)
-    totals = months.closed_month_totals(rows) if grace_days is None else \
-        months.grace_month_totals(rows, grace_days)
-    run = runner.drain(
-        "closed_months" if grace_days is None else "closed_months_grace",
-        runner.to_parquet(totals, f"{root}/totals", f"{root}/_checkpoints/totals"),
-    )
-    return runner.read_sink(spark, f"{root}/totals", _TOTALS_SCHEMA), run
+    out, run = run_month_totals(rows, root, "closed_months", grace_days, trigger)
+    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", [run])
+    return out, run
 
 
 def closed_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals per tag and month, each released once a later month appears."""
-    root = job_folder(spark, "closed_months")
-    out, run = run_closed_months(spark, _file_lines(spark, source_dir), root)
-    runner.write_metrics(spark, f"{root}/_metrics", [run])
-    return out
+    return run_closed_months(spark, _file_lines(spark, source_dir), job_folder(spark, "closed_months"))[0]
 
 
 def closed_months_grace(spark: SparkSession, source_dir: str, grace_days: int = 7) -> DataFrame:
     """Totals per tag and month, released once creation times pass the
     month's end by ``grace_days`` days."""
     root = job_folder(spark, "closed_months_grace")
-    out, run = run_closed_months(spark, _file_lines(spark, source_dir), root, grace_days)
-    runner.write_metrics(spark, f"{root}/_metrics", [run])
-    return out
+    return run_closed_months(spark, _file_lines(spark, source_dir), root, grace_days)[0]
 
 
 # -- report streams with quarantine --------------------------------------------
 
-def month_report_queries(lines: DataFrame, keep, root: str):
-    """The two writers of a report stream: released report rows, and the
-    quarantine of rejected lines.  Each has its own checkpoint."""
+def run_month_report_stream(spark: SparkSession, lines: DataFrame, keep, root: str, name: str, grace_days: int = 0):
+    """Report rows of closed months, and the quarantine of rejected lines.  Each
+    has its own checkpoint."""
     rows, rejects = stream_tag_rows(lines, keep)
-    report = measures.format_report(months.closed_month_totals(rows))
-    return {
-        "report": runner.to_parquet(report, f"{root}/report", f"{root}/_checkpoints/report"),
-        "quarantine": runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine"),
-    }
-
-
-def run_month_report_stream(spark: SparkSession, lines: DataFrame, keep, root: str, name: str):
-    writers = month_report_queries(lines, keep, root)
-    runs = [runner.drain(f"{name}_{part}", w) for part, w in writers.items()]
+    totals, report_run = run_month_totals(rows, root, f"{name}_report", grace_days)
+    quarantine = runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
+    runs = [report_run, runner.drain(f"{name}_quarantine", quarantine)]
     runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
-    return runner.read_sink(spark, f"{root}/report", schemas.REPORT), runs
+    return measures.format_report(totals), runs
 
 
 def _stamp() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:12]
 
 
 def tag_month_file_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed files to the report table; each tag and month released once."""
     root = job_folder(spark, "tag_month_file_stream")
-    out, _ = run_month_report_stream(spark, _file_lines(spark, source_dir), LINE_KEEP, root, "file_stream")
-    return out
+    return run_month_report_stream(spark, _file_lines(spark, source_dir), LINE_KEEP, root, "file_stream")[0]
 
 
 def tag_month_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Topic messages to the report table; each tag and month released once."""
     root = job_folder(spark, "tag_month_stream")
-    out, _ = run_month_report_stream(spark, _topic_lines(spark, source_dir), TOPIC_KEEP, root, "topic_stream")
-    return out
+    return run_month_report_stream(spark, _topic_lines(spark, source_dir), TOPIC_KEEP, root, "topic_stream")[0]
 
 
 def tag_month_stream_grace(spark: SparkSession, source_dir: str, grace_days: int = 7) -> DataFrame:
@@ -128,47 +117,17 @@ def tag_month_stream_grace(spark: SparkSession, source_dir: str, grace_days: int
     times have passed the month's end by ``grace_days`` days; rejects are
     quarantined."""
     root = job_folder(spark, "tag_month_stream_grace")
-    rows, rejects = stream_tag_rows(_topic_lines(spark, source_dir), TOPIC_KEEP)
-    report = measures.format_report(months.grace_month_totals(rows, grace_days))
-    runs = [
-        runner.drain("topic_grace_report", runner.to_parquet(report, f"{root}/report", f"{root}/_checkpoints/report")),
-        runner.drain("topic_grace_quarantine",
-                     runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")),
-    ]
-    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
-    return runner.read_sink(spark, f"{root}/report", schemas.REPORT)
+    lines = _topic_lines(spark, source_dir)
+    return run_month_report_stream(spark, lines, TOPIC_KEEP, root, "topic_grace", grace_days)[0]
 
 
 # -- running totals, updated every micro-batch ---------------------------------
 
-def upsert_micro_batches(table: tables.VersionedTable, key):
-    """A ``foreachBatch`` function merging each micro-batch into ``table`` by
-    ``key``.  The batch id is committed with the data, so a batch replayed
-    after a failure is recognised and skipped."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.meta().get("batch_id", -1) >= batch_id:
-            return
-        table.commit(tables.upsert_by_key(table.read(), batch, key), meta={"batch_id": batch_id})
-
-    return apply
-
-
 def run_running_totals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Running per-(tag, month) totals: updated groups of every micro-batch
-    are merged into ``root/totals``; nothing is ever dropped as late."""
-    from pyspark.sql.types import _parse_datatype_string
-
+    """Running per-(tag, month) totals: every micro-batch releases the months it
+    touches anew; nothing is ever dropped as late."""
     rows, _ = stream_tag_rows(lines, LINE_KEEP)
-    table = tables.VersionedTable(spark, f"{root}/totals", _parse_datatype_string(_TOTALS_SCHEMA))
-    table.create_if_absent()
-    writer = (
-        months.running_totals(rows).writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/_checkpoints/totals")
-        .foreachBatch(upsert_micro_batches(table, ["tag", "creation_month"]))
-    )
-    runner.drain("running_tag_month_totals", writer)
-    return table.read()
+    return run_month_totals(rows, root, "running_totals", grace_days=None)[0]
 
 
 def running_tag_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,101 +169,15 @@ def topic_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return runner.read_sink(spark, f"{root}/lines", "partition INT, offset BIGINT, arrival_ts TIMESTAMP, value STRING")
 
 
-def _message_copies(rows: DataFrame, copies) -> DataFrame:
-    """One row per message (topic, partition, offset); copies added up."""
-    return rows.groupBy("topic", "partition", "offset").agg(
-        F.first("key").alias("key"), F.first("value").alias("value"),
-        F.first("timestamp").alias("timestamp"), F.first("timestampType").alias("timestampType"),
-        copies.cast("long").alias("copies"),
-    )
-
+def run_topic_dedupe(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Each message of a stream once, with its number of copies.
 
-_DEDUPE_SCHEMA = (
-    "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, "
-    "timestampType INT, copies BIGINT"
-)
-_MESSAGE_KEY = ["topic", "partition", "offset"]
-_BLOCK_KEY = ["topic", "partition", "block"]
-_STORED_MESSAGES_SCHEMA = (
-    "key BINARY, value BINARY, timestamp TIMESTAMP, timestampType INT, offset BIGINT, copies BIGINT, "
-    "last_batch BIGINT, topic STRING, partition INT, block BIGINT"
-)
-
-
-def merge_message_copies(spark: SparkSession, path: str, offsets_per_block: int):
-    """A ``foreachBatch`` function keeping each message (topic, partition,
-    offset) once in the table at ``path`` and adding up its copies across
-    micro-batches.  Copies are identical rows, so any one stands for the
-    message.
-
-    The table is partitioned by topic, partition and offset block, and a
-    micro-batch rewrites only the blocks it touches (dynamic partition
-    overwrite), so its cost follows the batch, not the table.  Every row keeps
-    the id of the batch that last changed it: when a batch is run again after
-    a failure, messages that the failed attempt already merged are not
-    counted again.
+    Messages are stored as they arrive, by a file sink that survives a crash
+    without losing or repeating one; copies are folded when the table is read.
+    So a micro-batch costs no more than its own rows, however late a copy is.
     """
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(_STORED_MESSAGES_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = _message_copies(batch, F.count(F.lit(1))).withColumn(
-            "block", F.call_function("div", F.col("offset"), F.lit(offsets_per_block).cast("long"))
-        )
-        # One entry per (topic, partition, block) of the micro-batch.
-        touched = [tuple(r) for r in fresh.select(*_BLOCK_KEY).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.createDataFrame([], schema)
-        if tables.path_exists(spark, path):
-            # One flat IN over the partition columns: it prunes the folders to
-            # the touched blocks and stays shallow however many blocks a
-            # micro-batch touches.
-            touched_keys = [
-                F.struct(
-                    F.lit(topic_name).cast("string").alias("topic"),
-                    F.lit(part).cast("int").alias("partition"),
-                    F.lit(block).cast("long").alias("block"),
-                )
-                for topic_name, part, block in touched
-            ]
-            stored = spark.read.schema(schema).parquet(path).where(
-                F.struct(*_BLOCK_KEY).isin(*touched_keys)
-            )
-        applied = stored.where(F.col("last_batch") >= batch_id).select(*_MESSAGE_KEY)
-        new = fresh.join(applied, _MESSAGE_KEY, "left_anti").withColumn("last_batch", F.lit(batch_id).cast("long"))
-        both = stored.unionByName(new.select(*stored.columns))
-        merged = both.groupBy(*_MESSAGE_KEY, "block").agg(
-            F.first("key").alias("key"), F.first("value").alias("value"),
-            F.first("timestamp").alias("timestamp"), F.first("timestampType").alias("timestampType"),
-            F.sum("copies").alias("copies"), F.max("last_batch").alias("last_batch"),
-        )
-        # Materialised first: the blocks read above are the ones replaced.
-        merged = cut_lineage(merged)
-        merged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*_BLOCK_KEY).parquet(path)
-
-    return apply
-
-
-def run_topic_dedupe(
-    spark: SparkSession, messages: DataFrame, root: str, offsets_per_block: int = 1_000_000
-) -> DataFrame:
-    """Stream messages into a table holding each message once with its copies."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    path = f"{root}/messages"
-    writer = (
-        messages.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{root}/_checkpoints/messages")
-        .foreachBatch(merge_message_copies(spark, path, offsets_per_block))
-    )
-    runner.drain("topic_dedupe", writer)
-    if not tables.path_exists(spark, path):
-        return spark.createDataFrame([], _parse_datatype_string(_DEDUPE_SCHEMA))
-    stored = spark.read.schema(_parse_datatype_string(_STORED_MESSAGES_SCHEMA)).parquet(path)
-    return stored.select(*_parse_datatype_string(_DEDUPE_SCHEMA).fieldNames())
+    runner.drain("topic_dedupe", runner.to_parquet(messages, f"{root}/messages", f"{root}/_checkpoints/messages"))
+    return topic.fold_copies(runner.read_sink(spark, f"{root}/messages", schemas.TOPIC_MESSAGES))
 
 
 def topic_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:

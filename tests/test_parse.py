@@ -88,6 +88,27 @@ def test_strict_parse_fails_on_a_malformed_line(lines):
         parse.strict_parse(lines).select("seq").collect()
 
 
+def test_strict_parse_examines_lines_that_the_caller_leaves_out(lines):
+    for use in (lambda: parse.strict_parse(lines).where("seq = 1").collect(), lambda: parse.strict_parse(lines).limit(1).collect()):
+        with pytest.raises(ValueError, match="malformed feed line"):
+            use()
+
+
+def test_separators_before_a_final_carriage_return(spark):
+    """Made-up lines whose last field ends in a carriage return."""
+    start = "1,2015-01-01,NA,NA,1,2,3,"
+    cases = {"a|\r": ["a", "\r"], "|\r": None, "a,\r": ["a"], "a\r": ["a\r"], "a||": ["a"]}
+    table = spark.createDataFrame([(start + end,) for end in cases], "value STRING")
+    found = {r.value.removeprefix(start): r.tags for r in parse.parse_questions(table, keep=("value",)).select("value", "tags").collect()}
+    assert found == {end: tags for end, tags in cases.items() if tags}
+
+
+def test_fractions_of_any_length(spark):
+    dates = ["2015-01-01T00:00:00.1234567891234Z", "2015-01-01T00:00:00.123Z"]
+    table = spark.createDataFrame([(f"1,{d},NA,NA,1,2,3,a",) for d in dates], "value STRING")
+    assert {r[0] for r in parse.parse_questions(table, keep=()).selectExpr("unix_millis(creation_date)").collect()} == {1420070400123}
+
+
 def test_strict_parse_passes_clean_lines(lines):
     clean = lines.where(F.col("seq").isin(1, 2, 3, 19))
     assert parse.strict_parse(clean).count() == 4

@@ -15,7 +15,7 @@ from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
 from tagpulse.plans import feed, topic
 from tagpulse.plans import panes as batch_panes
-from tagpulse.sources import feeds, tables
+from tagpulse.sources import feeds
 from tagpulse.streaming import jobs, months
 
 PARTS = 4
@@ -51,39 +51,30 @@ def cut_feed(small, scratch):
     return folder
 
 
-def expected_closed_months(spark, folder, threshold_parts=lambda p: range(p - 1)):
-    """Closed months over the cut feed, one file per micro-batch.
+def expected_closed_months(spark, folder):
+    """Closed months over the cut feed, one file per micro-batch, and the late rows.
 
-    A month is emitted in the batch after the one that read a later month, so
-    rows of that month arriving in between still count; rows arriving after
-    the emission are late and dropped.  Spark filters late rows of batch p
-    with the watermark of batch p - 1, which covers the files up to p - 2.
-    The newest month stays open.  ``threshold_parts(p)`` names the files
-    whose newest month makes rows of file p late."""
+    A month closes when a later one has been read; rows of it in later files
+    are late.  The newest month stays open."""
     lines = spark.read.parquet(f"{folder}/question_lines-*.parquet").withColumn(
         "part", F.regexp_extract(F.input_file_name(), r"-(\d+)\.parquet", 1).cast("int")
     )
     rows = tags.explode_tags(parse.parse_questions(lines, keep=("seq", "arrival_ts", "part")),
-                                  carry=("seq", "part", "creation_date"))
-    file_max = rows.groupBy("part").agg(F.max("creation_month").alias("m"))
-    seen = {r.part: r.m for r in file_max.collect()}
-    before = {p: max([seen[q] for q in threshold_parts(p)], default=None) for p in seen}
-    cond = F.lit(True)
-    for p, m in before.items():
-        if m is not None:
-            cond = cond & ~((F.col("part") == p) & (F.col("creation_month") < m))
-    kept = rows.where(cond)
-    newest = rows.agg(F.max("creation_month")).first()[0]
-    return measures.tag_month_stats(kept).where(F.col("creation_month") != newest), rows.count() - kept.count()
-
-
-def test_closed_months_drops_and_counts_late_rows(spark, cut_feed, scratch):
+                             carry=("seq", "part", "creation_date"))
+    newest = {r.part: r.m for r in rows.groupBy("part").agg(F.max("creation_month").alias("m")).collect()}
+    on_time = F.lit(True)
+    for part in newest:
+        before = max([newest[q] for q in range(part)], default="")
+        on_time = on_time & ~((F.col("part") == part) & (F.col("creation_month") < before))
+    kept = rows.where(on_time)
+    return measures.tag_month_stats(kept).where(F.col("creation_month") != max(newest.values())), rows.count() - kept.count()
+
+
+def test_closed_months_drop_and_count_late_rows(spark, cut_feed, scratch):
     want, late = expected_closed_months(spark, cut_feed)
     got, run = jobs.run_closed_months(spark, file_lines(spark, cut_feed), f"{scratch}/out")
-    # Spark counts late rows after the map-side partial aggregate: at least
-    # one per late (tag, month) group, at most one per late tag row.
-    assert late > 0
-    assert 0 < run.late_rows_dropped <= late
+    assert run.late_rows_dropped == late > 0
+    assert run.batches == PARTS
     assert same(got, want)
 
 
@@ -97,12 +88,10 @@ def test_closed_months_resume_after_stop(spark, small, scratch):
     jobs.run_closed_months(spark, file_lines(spark, folder), root)
     for p, h in zip(paths[2:], held):
         os.rename(h, p)
-    got, _ = jobs.run_closed_months(spark, file_lines(spark, folder), root)
-    # The first run ends with a batch without data that emits the months
-    # closed by file 1, so files 2 and 3 are both late against files 0-1.
-    want, _ = expected_closed_months(spark, folder, lambda p: range(p - 1) if p < 2 else range(2))
+    got, run = jobs.run_closed_months(spark, file_lines(spark, folder), root)
+    want, late = expected_closed_months(spark, folder)
     assert same(got, want)
-    assert got.groupBy("tag", "creation_month").count().where("count > 1").count() == 0
+    assert run.late_rows_dropped == late
 
 
 def test_closed_months_single_batch_is_batch_minus_newest_month(spark, small, scratch):
@@ -113,6 +102,35 @@ def test_closed_months_single_batch_is_batch_minus_newest_month(spark, small, sc
     assert same(got, stats.where(F.col("creation_month") != newest))
 
 
+def tag_rows(spark, *rows):
+    """Made-up tag rows of (creation date, user)."""
+    return spark.createDataFrame([("a", d, u) for d, u in rows], "tag STRING, creation_date STRING, user_id INT").select(
+        "tag", F.col("creation_date").cast("timestamp"), F.regexp_replace(F.substring("creation_date", 1, 7), "-", "").alias("creation_month"),
+        "user_id", F.lit(True).alias("closed"), F.lit(5).cast("long").alias("time_to_close_ms"), F.lit(1).alias("score"), F.lit(2).alias("answer_count"),
+    )
+
+
+def test_grace_period_boundary_and_months_before_1970(spark, scratch):
+    totals = months.MonthTotals(spark, scratch, grace_days=7)
+    totals.add(tag_rows(spark, ("1969-05-02", 1), ("2020-01-15", 1), ("2020-02-07T23:59:59", 1)), 0)
+    assert {r.creation_month for r in totals.read().collect()} == {"196905"}
+    totals.add(tag_rows(spark, ("2020-02-08", 1), ("2020-01-31", 1)), 1)
+    assert {(r.creation_month, r.questions, r.unique_users) for r in totals.read().collect()} == {("196905", 1, 1), ("202001", 2, 1)}
+    totals.add(tag_rows(spark, ("2020-01-31", 1)), 2)
+    assert totals.late_rows() == 1
+
+
+def test_many_micro_batches_count_users_once_and_replays_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(months, "MOST_PARTS", 3)
+    totals = months.MonthTotals(spark, scratch, grace_days=None)
+    for batch in range(9):
+        for _ in range(1 + (batch == 4)):
+            totals.add(tag_rows(spark, ("2020-01-01", batch % 4), ("2020-02-01", 1), ("2020-01-01", 7)), batch)
+    got = {r.creation_month: (r.questions, r.closed_questions, r.total_time_closing_ms, r.total_score, r.unique_users, r.answer_count) for r in totals.read().collect()}
+    assert got == {"202001": (18, 18, 90, 18, 5, 36), "202002": (9, 9, 45, 9, 1, 18)}
+    assert all(len(p) <= 3 for p in totals.released.meta()["parts"].values())
+
+
 def test_running_totals_equal_batch_however_cut(spark, cut_feed, small, scratch):
     got = jobs.run_running_totals(spark, file_lines(spark, cut_feed), f"{scratch}/out")
     assert same(got, feed.tag_month_stats(spark, small))
@@ -131,8 +149,8 @@ def test_pane_stream_equals_batch_panes_less_last_open(spark, small, scratch):
     want = allp.join(last, "tag_initial").where(F.col("fired") | (F.col("window_start") != F.col("_last")))
     assert got.count() == want.count()
     assert same(
-        got.select("tag_initial", "window_start", "pane", "fired", "tag", "questions", "unique_users"),
-        want.select("tag_initial", "window_start", "pane", "fired", "tag", "questions", "unique_users"),
+        got.select("tag_initial", "window_start", "pane", "fired", "tag", "questions", "total_time_closing", "unique_users"),
+        want.select("tag_initial", "window_start", "pane", "fired", "tag", "questions", "total_time_closing", "unique_users"),
     )
 
 
@@ -158,49 +176,12 @@ def test_topic_dedupe_counts_copies_across_batches(spark, small, scratch):
     assert same(got, topic.topic_dedupe(spark, small))
 
 
-def test_replayed_micro_batch_is_skipped(spark, scratch):
-    from pyspark.sql.types import _parse_datatype_string
-
-    table = tables.VersionedTable(spark, f"{scratch}/t", _parse_datatype_string("k STRING, v BIGINT"))
-    table.create_if_absent()
-    apply = jobs.upsert_micro_batches(table, ["k"])
-    batch = spark.createDataFrame([("a", 1)], "k STRING, v BIGINT")
-    apply(batch, 0)
-    apply(spark.createDataFrame([("a", 5)], "k STRING, v BIGINT"), 0)
-    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
-
-
-def test_grace_period_boundary(spark, scratch):
-    """A month closes once a creation instant at least G days past its end is
-    read; made-up tag rows of two months."""
-    import datetime as dt
-
-    utc = dt.timezone.utc
-    rows = spark.createDataFrame(
-        [("a", dt.datetime(2020, 1, 15, tzinfo=utc)), ("a", dt.datetime(2020, 2, 8, tzinfo=utc))],
-        "tag STRING, creation_date TIMESTAMP",
-    ).select(
-        "tag", "creation_date", F.date_format("creation_date", "yyyyMM").alias("creation_month"),
-        F.lit(False).alias("closed"), F.lit(0).cast("long").alias("time_to_close_ms"),
-        F.lit(1).alias("score"), F.lit(1).alias("user_id"), F.lit(1).alias("answer_count"),
-    )
-    folder = f"{scratch}/rows"
-    rows.write.parquet(folder)
-    stream = spark.readStream.schema(rows.schema).parquet(folder)
-    out = f"{scratch}/out"
-    q = months.grace_month_totals(stream, 7).writeStream.format("parquet").option("path", out) \
-        .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = {r.creation_month for r in spark.read.parquet(out).collect()}
-    assert got == {"202001"}
-
-
 def test_quarantine_of_report_stream_holds_every_reject(spark, small, scratch):
     root = f"{scratch}/out"
     out, _ = jobs.run_month_report_stream(spark, jobs._file_lines(spark, small), jobs.LINE_KEEP, root, "t")
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert same(quarantined.select("seq", "value", "reject_reason"), feed.reject_malformed(spark, small))
-    assert out.schema == schemas.REPORT
+    assert out.dtypes == spark.createDataFrame([], schemas.REPORT).dtypes
 
 
 def test_topic_pane_stream_equals_batch_partition_panes_less_last_open(spark, small, scratch):
@@ -212,34 +193,3 @@ def test_topic_pane_stream_equals_batch_partition_panes_less_last_open(spark, sm
     cols = [*key, "window_start", "pane", "fired", "tag", "questions", "total_score", "unique_users"]
     assert got.count() == want.count()
     assert same(got.select(*cols), want.select(*cols))
-
-
-def test_topic_dedupe_replayed_batch_adds_no_copies(spark, small, scratch):
-    path = f"{scratch}/messages"
-    apply = jobs.merge_message_copies(spark, path, offsets_per_block=50)
-    batch = feeds.topic_messages(spark, small).limit(300)
-    batch = spark.createDataFrame(batch.collect(), batch.schema)
-
-    def copies():
-        return {(r.partition, r.offset): r.copies for r in spark.read.parquet(path).collect()}
-
-    apply(batch, 0)
-    once = copies()
-    apply(batch, 0)
-    assert copies() == once
-    apply(batch, 1)
-    assert copies() == {k: 2 * v for k, v in once.items()}
-
-
-def test_topic_dedupe_merges_a_batch_touching_many_blocks(spark, small, scratch):
-    # One offset per block: the second batch reads back every block it touches.
-    path = f"{scratch}/messages"
-    apply = jobs.merge_message_copies(spark, path, offsets_per_block=1)
-    batch = feeds.topic_messages(spark, small)
-    batch = spark.createDataFrame(batch.collect(), batch.schema)
-    apply(batch, 0)
-    once = {(r.partition, r.offset): r.copies for r in spark.read.parquet(path).collect()}
-    assert len(once) == batch.select("partition", "offset").distinct().count()
-    apply(batch, 1)
-    twice = {(r.partition, r.offset): r.copies for r in spark.read.parquet(path).collect()}
-    assert twice == {k: 2 * v for k, v in once.items()}

@@ -127,7 +127,7 @@ def test_table_layout_files_hold_sorted_tag_ranges(spark, small, scratch):
     location = f"{scratch}/layout"
     tables.create_table(spark, "report_layout_test", schemas.REPORT, location, bucket_column="tag", buckets=3)
     assert not tables.create_table(spark, "report_layout_test", schemas.REPORT, location, "tag", 3)
-    tables.write_range_bucketed(feeds.report_history(spark, small), "report_layout_test", "tag", 3)
+    tables.write_range_laid(feeds.report_history(spark, small), "report_layout_test", "tag")
     assert same(spark.table("report_layout_test"), feeds.report_history(spark, small))
     files = glob.glob(f"{location}/*.parquet")
     assert files
