@@ -157,6 +157,27 @@ def report_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_full_history(spark, source_dir, f"{root}/report", f"{root}/quarantine")
 
 
+def report_latest_vs_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most complete stored load of each report key beside the row rebuilt from every source.
+
+    Of several loads the one with the most questions stands for the key, ties
+    going to the larger of the other measures in turn.  ``diff_*`` is rebuilt
+    less stored; ``differing`` names the measures that differ.  Where one side
+    has no row, its measures and all comparisons are null.
+    """
+    names = [c for c in schemas.REPORT_COLUMNS if c not in schemas.REPORT_KEY]
+    best = feeds.report_history(spark, source_dir).groupBy(*schemas.REPORT_KEY).agg(F.max(F.struct(*names)).alias("stored"))
+    rebuilt = measures.report_from_tag_rows(_all_source_tag_rows(spark, source_dir)[0])
+    both = best.join(rebuilt.select(*schemas.REPORT_KEY, F.struct(*names).alias("rebuilt")), schemas.REPORT_KEY, "full_outer")
+    differs = F.array_compact(F.array(*[F.when(F.col(f"stored.{c}") != F.col(f"rebuilt.{c}"), F.lit(c)) for c in names]))
+    return both.select(
+        *schemas.REPORT_KEY,
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("stored", "rebuilt") for c in names],
+        *[(F.col(f"rebuilt.{c}") - F.col(f"stored.{c}")).alias(f"diff_{c}") for c in names],
+        F.when(F.col("stored").isNotNull() & F.col("rebuilt").isNotNull(), differs).alias("differing"),
+    )
+
+
 # -- questions tables -----------------------------------------------------------
 
 def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
