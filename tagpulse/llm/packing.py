@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagpulse.llm import text
-from tagpulse.llm.spark import map_batches
+from tagpulse.llm.spark import find_package, map_batches
 from tagpulse.session import cut_lineage
 
 CAPACITY = 2048
@@ -199,6 +199,7 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_P
     A sequence holds at most ``capacity`` tokens without gaps from offset 0.
     All rows and other columns stay.  An empty table gives no rows.
     """
+    find_package(parts.sparkSession)
     parts = cut_lineage(parts)
     names = parts.columns
     left = parts.where(F.col("length") < capacity)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.session import cut_lineage
@@ -16,8 +17,17 @@ BROADCAST_ROWS = 500_000
 BATCH_BYTES = "4m"
 
 
+def find_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session's own program has it."""
+    paths = spark.sparkContext.environment
+    root = str(Path(__file__).parents[2])
+    if root not in paths.get("PYTHONPATH", "").split(":"):
+        paths["PYTHONPATH"] = ":".join(filter(None, [paths.get("PYTHONPATH"), root]))
+
+
 def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` with batches of about BATCH_BYTES, which the session keeps as its setting."""
+    find_package(df.sparkSession)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df.mapInArrow(function, schema)
 
