@@ -1,7 +1,8 @@
 """Benchmark decontamination: documents that hold a passage of a benchmark, word for word or nearly.
 
 Every window of a document as long as a benchmark item gets a SimHash over its
-five-word shingles, each counted as often as it occurs.  The fingerprints of the
+five-word shingles, each counted as often as it occurs; a document shorter than
+the item is one window.  The fingerprints of the
 items are indexed by four blocks of 16 bits: two fingerprints at most 15 bits
 apart differ in at most 3 bits of one block, so the index lists an item under
 all values of a block within 3 bits, and one look at each block of a window
@@ -136,7 +137,7 @@ class _Index:
             a, b = np.searchsorted(rows, [row, row + 1])
             best = {}
             for start, size in self._windows(h[a:b], np.flatnonzero(hit[a:b]), similarity):
-                window = h[a + start : a + start + size]
+                window = h[a + start : min(a + start + size, b)]
                 fingerprint = majority(window, np.zeros(len(window), np.int64), 1)[0]
                 for item in self.near(fingerprint, size):
                     share = common_share(window, self.hashes[self.begin[item] : self.begin[item + 1]])
@@ -145,14 +146,15 @@ class _Index:
             yield from ((int(row), int(item), *found) for item, found in sorted(best.items()))
 
     def _windows(self, h: np.ndarray, hits: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-        """Start and size of the windows with enough shingles of items of their size for the wanted share."""
+        """Start and item size of the windows with enough shingles of items of that size for the wanted share."""
         for size, known in self.by_size.items():
-            # of two sets of n, m in common are a share of m / (2n - m)
-            least = 2 * size * similarity / (1 + similarity) - 1e-9
+            length = min(size, len(h))
+            # of sets of n and k, m in common are a share of m / (n + k - m)
+            least = (length + size) * similarity / (1 + similarity) - 1e-9
             own = hits[np.isin(h[hits], known)]
-            if len(own) >= least and size <= len(h):
-                start = np.arange(max(0, own[0] - size), min(own[-1], len(h) - size) + 1)
-                inside = np.searchsorted(own, start + size) - np.searchsorted(own, start)
+            if len(own) >= least:
+                start = np.arange(max(0, own[0] - length), min(own[-1], len(h) - length) + 1)
+                inside = np.searchsorted(own, start + length) - np.searchsorted(own, start)
                 yield from ((int(at), size) for at in start[inside >= least])
 
 

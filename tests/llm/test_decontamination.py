@@ -15,13 +15,17 @@ def shingles(words):
 
 def best_share(doc, item):
     size, want, best = len(item), shingles(item), 0.0
-    for i in range(len(doc) - size + 1):
+    for i in range(max(1, len(doc) - size + 1)):
         window = shingles(doc[i : i + size])
         both = sum((window & want).values())
         best = max(best, both / (sum(window.values()) + sum(want.values()) - both))
     return best
 
 
+def cut(item, at, n):
+    return item[:at] + item[at + n :]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, documents):
     draw = random.Random(8)
@@ -37,6 +41,8 @@ def corpus(spark, documents):
             at = draw.randrange(len(doc))
             doc[at:at] = passage
         texts.append(doc)
+    for item in items:
+        texts += [cut(item, len(item) - 4, 4), cut(item, 0, 1), cut(item, len(item) // 2, 1)]
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(98, None), (99, " ")], "item_id long, text string")
     return items, texts, benchmark
 
@@ -53,6 +59,15 @@ def test_matches_equal_a_comparison_of_every_window(corpus, documents):
     assert kept == set(range(1, len(texts) + 1)) - {d for d, _ in want}
 
 
+def test_an_item_that_lacks_words_is_found_on_its_own(spark, documents):
+    item = [f"w{i}" for i in range(104)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = documents([" ".join(x) for x in (cut(item, 99, 5), cut(item, 50, 3), cut(item, 0, 20), cut(item, 0, 21))])
+    found = {r.doc_id: r.similarity for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == pytest.approx({1: 0.95, 2: 93 / 104, 3: 0.8})
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [4]
+
+
 def test_odd_rows_and_empty_tables(spark, corpus, documents, odd_texts):
     _, _, benchmark = corpus
     assert decontamination.contaminated(documents(odd_texts), benchmark).count() == 0
