@@ -1,25 +1,22 @@
 """Benchmark decontamination: documents that hold a passage of a benchmark, word for word or nearly.
 
-Every window of a document as long as a benchmark item gets a SimHash over its
-five-word shingles, each counted as often as it occurs; a document shorter than
-the item is one window.  The fingerprints of the
-items are indexed by four blocks of 16 bits: two fingerprints at most 15 bits
-apart differ in at most 3 bits of one block, so the index lists an item under
-all values of a block within 3 bits, and one look at each block of a window
-finds every item within the radius.  Candidates are then compared exactly, by
-the share of shingles that window and item have in common.
-
-A window can only reach the wanted share if enough of its shingles occur in the
-benchmark, so windows with fewer aren't fingerprinted; that loses nothing.  The
-documents are never shuffled.  The benchmark goes to every task in parts of a
-fixed size, one pass over the documents for each part.
+A passage is a window of a document, as long as the benchmark item, that shares
+enough of its five-word shingles with the item, each counted as often as it
+occurs; a document shorter than the item is one window.  An index lists the
+items of every shingle.  Items that have enough shingles in common with a whole
+document are compared with all of its windows at once: each occurrence of a
+shingle counts for a range of window starts, and the sum of these ranges is what
+every window has in common with the item.  So no passage is missed, and the
+similarity is that of the best window.
+
+The documents are never shuffled.  The benchmark goes to every task in parts of
+a fixed size, one pass over the documents for each part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import text
-from tagpulse.llm.simhash import majority
 from tagpulse.llm.spark import map_batches
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
-#: Benchmark text in one pass; its index takes about 20 times as much memory in each task.
+#: Benchmark text in one pass; each task holds its index.
 PASS_BYTES = 2_000_000
 
-_FLIPS = np.array([
-    sum(1 << i for i in flips) for size in range(BLOCK_RADIUS + 1) for flips in combinations(range(BLOCK_BITS), size)
-])
-
 
 def contaminated(
     docs: DataFrame,
@@ -103,63 +93,75 @@ class _Index:
     def __init__(self, items: pa.Table):
         data, bounds = text.texts(items.column("text"))
         h, rows, _ = shingles(data, bounds)
-        self.items, self.hashes = items.column("item").combine_chunks(), h
-        self.begin = np.searchsorted(rows, np.arange(len(items) + 1))
-        self.sizes = np.diff(self.begin)
-        self.prints = majority(h, rows, len(items))
-        self.known = np.unique(h)
-        self.by_size = {int(size): np.unique(h[self.sizes[rows] == size]) for size in np.unique(self.sizes)}
+        self.items = items.column("item").combine_chunks()
+        self.sizes = np.bincount(rows, minlength=len(items))
+        # Each shingle of each item once, by shingle: the item, and how often it has it.
+        order = np.lexsort((rows, h))
+        h, rows = h[order], rows[order]
+        new = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (rows[1:] != rows[:-1])))
+        self.item, self.times = rows[new], np.diff(np.append(new, len(h)))
+        self.known, self.begin = np.unique(h[new], return_index=True)
+        self.begin = np.append(self.begin, len(new))
         self.leading = np.zeros(1 << 20, bool)
         self.leading[self.known >> np.uint64(44)] = True
-        self.blocks = []
-        for k in range(BLOCKS):
-            near = (_block(self.prints, k)[:, None] ^ _FLIPS).ravel()
-            order = np.argsort(near, kind="stable")
-            self.blocks.append((np.searchsorted(near[order], np.arange((1 << BLOCK_BITS) + 1)), order // len(_FLIPS)))
-
-    def near(self, fingerprint: np.uint64, size: int) -> np.ndarray:
-        """The items of ``size`` shingles within the radius."""
-        lists = []
-        for k, (starts, items) in enumerate(self.blocks):
-            v = int(_block(fingerprint, k))
-            lists.append(items[starts[v] : starts[v + 1]])
-        found = np.unique(np.concatenate(lists))
-        found = found[self.sizes[found] == size]
-        return found[np.bitwise_count(self.prints[found] ^ fingerprint) <= RADIUS]
 
     def matches(self, data: np.ndarray, bounds: np.ndarray, similarity: float) -> Iterator[tuple[int, int, float, int]]:
         """(row, item, similarity, first word) of each row's best window for each item."""
         h, rows, first = shingles(data, bounds)
-        hit = self.leading[h >> np.uint64(44)]
-        at = np.flatnonzero(hit)
-        hit[at] = np.isin(h[at], self.known)
-        for row in np.unique(rows[hit]):
+        at = np.flatnonzero(self.leading[h >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(self.known, h[at]), len(self.known) - 1)
+        hit = self.known[place] == h[at]
+        at, place = at[hit], place[hit]
+        for row in np.unique(rows[at]):
             a, b = np.searchsorted(rows, [row, row + 1])
-            best = {}
-            for start, size in self._windows(h[a:b], np.flatnonzero(hit[a:b]), similarity):
-                window = h[a + start : min(a + start + size, b)]
-                fingerprint = majority(window, np.zeros(len(window), np.int64), 1)[0]
-                for item in self.near(fingerprint, size):
-                    share = common_share(window, self.hashes[self.begin[item] : self.begin[item + 1]])
-                    if share >= similarity and share > best.get(item, (0, 0))[0]:
-                        best[item] = share, int(first[a + start])
-            yield from ((int(row), int(item), *found) for item, found in sorted(best.items()))
-
-    def _windows(self, h: np.ndarray, hits: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-        """Start and item size of the windows with enough shingles of items of that size for the wanted share."""
-        for size, known in self.by_size.items():
-            length = min(size, len(h))
-            # of sets of n and k, m in common are a share of m / (n + k - m)
-            least = (length + size) * similarity / (1 + similarity) - 1e-9
-            own = hits[np.isin(h[hits], known)]
-            if len(own) >= least:
-                start = np.arange(max(0, own[0] - length), min(own[-1], len(h) - length) + 1)
-                inside = np.searchsorted(own, start + length) - np.searchsorted(own, start)
-                yield from ((int(at), size) for at in start[inside >= least])
-
-
-def _block(prints: np.ndarray, k: int) -> np.ndarray:
-    return ((prints >> np.uint64(BLOCK_BITS * k)) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+            c, d = np.searchsorted(at, [a, b])
+            for item, share, start in self._passages(at[c:d] - a, place[c:d], int(b - a), similarity):
+                yield int(row), item, share, int(first[a + start])
+
+    def _passages(self, at: np.ndarray, place: np.ndarray, size: int, similarity: float) -> Iterator[tuple[int, float, int]]:
+        """(item, similarity, start) of the best windows of a document of ``size`` shingles, which has known ones ``at`` these places."""
+        order = np.argsort(place, kind="stable")
+        at = at[order]
+        found, begin, count = np.unique(place[order], return_index=True, return_counts=True)
+        each = self.begin[found + 1] - self.begin[found]
+        of = np.repeat(np.arange(len(found)), each)
+        entry = _ranges(self.begin[found], each)
+        item, times = self.item[entry], self.times[entry]
+        length = np.minimum(self.sizes, size)
+        # of sets of n and k, m in common are a share of m / (n + k - m)
+        least = (length + self.sizes) * similarity / (1 + similarity) - 1e-9
+        common = np.bincount(item, np.minimum(count[of], times), len(self.sizes))
+        order = np.argsort(item, kind="stable")
+        wanted = np.flatnonzero((common > 0) & (common >= least))
+        for k, x, y in zip(wanted.tolist(), *np.searchsorted(item[order], [wanted, wanted + 1])):
+            own, most = of[order[x:y]], times[order[x:y]]
+            n = int(length[k])
+            both = _in_common(at[_ranges(begin[own], count[own])], count[own], most, n, size - n + 1)
+            start = int(both.argmax())
+            share = float(both[start] / (n + self.sizes[k] - both[start]))
+            if share >= similarity:
+                yield k, share, start
+
+
+def _ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``count`` of them, one range after the other."""
+    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _in_common(at: np.ndarray, count: np.ndarray, most: np.ndarray, length: int, starts: int) -> np.ndarray:
+    """For each window start, how many of the occurrences ``at`` lie in the window, at most ``most`` of each shingle.
+
+    The places of a shingle follow each other in order, ``count`` of them.  An
+    occurrence counts where the one ``most`` before it lies before the window.
+    """
+    number = _ranges(np.zeros(len(count), np.int64), count)
+    most = np.repeat(most, count)
+    before = np.where(number >= most, at[np.maximum(np.arange(len(at)) - most, 0)], -1)
+    low = np.maximum(before, at - length) + 1
+    high = np.minimum(at, starts - 1) + 1
+    used = low < high
+    change = np.bincount(np.maximum(low[used], 0), minlength=starts + 1) - np.bincount(high[used], minlength=starts + 1)
+    return np.cumsum(change)[:starts]
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,15 +181,6 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out[used], rows[used], order[used]
 
 
-def common_share(a: np.ndarray, b: np.ndarray) -> float:
-    """Shingles in common over shingles in either, each weighted by how often it occurs."""
-    x, n = np.unique(a, return_counts=True)
-    y, m = np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    both = np.minimum(n[i], m[j]).sum()
-    return float(both / (len(a) + len(b) - both))
-
-
 def _search(part: pa.Table, id_col: str, item_col: str, similarity: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(part)

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tagpulse.llm import decontamination
+from tagpulse.llm import decontamination, text
 
 
 def shingles(words):
@@ -54,7 +55,7 @@ def test_matches_equal_a_comparison_of_every_window(corpus, documents):
     want = {(d, i): s for d, doc in enumerate(texts, 1) for i, item in enumerate(items) if (s := best_share(doc, item)) >= 0.8}
     assert len(want) > 40
     assert set(found) == set(want)
-    assert all(0.8 <= share <= want[pair] + 1e-9 for pair, share in found.items())
+    assert found == pytest.approx(want)
     kept = {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()}
     assert kept == set(range(1, len(texts) + 1)) - {d for d, _ in want}
 
@@ -68,6 +69,19 @@ def test_an_item_that_lacks_words_is_found_on_its_own(spark, documents):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [4]
 
 
+def test_no_passage_at_the_wanted_similarity_is_missed():
+    """Many items of 50 shingles, of which one changed word leaves just enough, and items that repeat themselves."""
+    draw = random.Random(3)
+    items = [[f"w{draw.randrange(10**6)}" for _ in range(54)] for _ in range(1500)] + [draw.choices("abc", k=draw.randrange(5, 40)) for _ in range(100)]
+    docs = [[*"xyz", *item[:25], "changed", *item[26:], *"xyz"] for item in items[:1500]] + [draw.choices("abc", k=draw.randrange(5, 60)) for _ in range(60)]
+    index = decontamination._Index(pa.table({"item": range(len(items)), "text": [" ".join(x) for x in items]}))
+    found = {(d, i): share for d, i, share, _ in index.matches(*text.texts(pa.array([" ".join(x) for x in docs])), 0.8)}
+    want = {(d, d): best_share(docs[d], items[d]) for d in range(1500)}
+    want |= {(d, i): s for d in range(1500, 1560) for i in range(1500, 1600) if (s := best_share(docs[d], items[i])) >= 0.8}
+    assert min(want.values()) >= 0.8
+    assert found == pytest.approx(want)
+
+
 def test_odd_rows_and_empty_tables(spark, corpus, documents, odd_texts):
     _, _, benchmark = corpus
     assert decontamination.contaminated(documents(odd_texts), benchmark).count() == 0
