@@ -22,10 +22,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse.llm import text
 from tagpulse.llm.components import components
-from tagpulse.llm.spark import lookup, map_batches
+from tagpulse.llm.spark import lookup, map_batches, unused
 from tagpulse.session import cut_lineage
 
 SHINGLE = 3
@@ -136,29 +137,57 @@ def near_duplicates(
     ``radius`` bits, the row's own included.  Null ids take part and are never
     the smallest; repeated rows give a row each; an empty table gives no rows.
     """
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return _grouped(docs, id_col, text_col, shingle, radius).select(id_col, digits.alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """``id_col``, ``fingerprint``, ``component_id`` and ``kept``, the smallest fingerprint that has this id in the component."""
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
     nodes = components(near_pairs(prints, radius)).withColumnRenamed("node", "fingerprint")
     first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
     whole = F.coalesce("component", "fingerprint")
     linked = first.join(nodes, "fingerprint", "left").select("fingerprint", whole.alias("component"), "least")
-    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = linked.join(least, "component").select("fingerprint", "component_id")
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(named, "fingerprint").select(id_col, digits.alias("fingerprint"), "component_id")
+    best = F.min(F.struct(F.col("least").isNull().alias("none"), "least", "fingerprint"))
+    least = linked.groupBy("component").agg(best.alias("best")).select("component", "best.least", F.col("best.fingerprint").alias("kept"))
+    named = linked.drop("least").join(least, "component").select("fingerprint", F.col("least").alias("component_id"), "kept")
+    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id", "kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, radius: int = RADIUS
 ) -> DataFrame:
-    """``docs`` with one row of each component, the one with its smallest id.
+    """``docs`` with one row of each component, one with its smallest id.
 
-    Of several rows with that id, one stays.  Rows without an id can't be told
-    apart and all stay.  All columns are kept.
+    An id names a row if no other row has it.  Rows that share an id, or have
+    none, are told apart by their fingerprints, and of those with equal ones
+    one stays.  All columns are kept.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    gone = lookup(found.where(f"`{id_col}` != component_id").select(id_col).distinct())
-    twice = lookup(found.where(f"`{id_col}` = component_id").groupBy(id_col).count().where("count > 1").select(id_col))
-    kept = docs.join(gone, id_col, "left_anti").select(*docs.columns)
-    if twice.isEmpty():
-        return kept
-    return kept.join(twice, id_col, "left_anti").union(kept.join(twice, id_col, "left_semi").dropDuplicates([id_col])).select(*docs.columns)
+    found = _grouped(docs, id_col, text_col, shingle, radius)
+    stays = F.col(id_col).eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("kept"))
+    ids = found.groupBy(id_col).agg(F.count("*").alias("n"), F.max(stays).alias("stays"))
+    unsure = F.col("stays") & ((F.col("n") > 1) | F.col(id_col).isNull())
+    ids = lookup(ids.select(id_col, "stays", unsure.alias("unsure")).where("unsure or not stays"))
+    named = docs.where(docs[id_col].isNotNull())
+    alone = named.join(ids, id_col, "left_anti").select(*docs.columns)
+    several = lookup(ids.where("unsure").select(id_col))
+    if several.isEmpty():
+        return alone
+    name = unused(docs, "fingerprint")
+    rows = named.join(several, id_col, "left_semi").select(*docs.columns).union(docs.where(docs[id_col].isNull()))
+    chosen = found.where(stays).select(F.col(id_col).alias("_id"), F.col("fingerprint").alias("_print")).distinct()
+    chosen = lookup(chosen.join(several, F.col("_id").eqNullSafe(several[id_col]), "left_semi"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col(name) == F.col("_print"))
+    rows = _with_fingerprint(rows, text_col, shingle, name).join(chosen, same, "left_semi")
+    return alone.union(rows.dropDuplicates([id_col, name]).select(*docs.columns))
+
+
+def _with_fingerprint(docs: DataFrame, text_col: str, shingle: int, name: str) -> DataFrame:
+    """``docs`` with the fingerprints of its texts as a last column ``name``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.slices(batches, text_col):
+            found = simhash(*text.texts(batch.column(text_col)), shingle).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
+
+    return docs.transform(map_batches, run, T.StructType([*docs.schema, T.StructField(name, T.LongType())]))

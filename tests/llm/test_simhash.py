@@ -71,3 +71,10 @@ def test_empty_tables_and_missing_ids(spark, documents):
     rows = spark.createDataFrame([(None, "a b c"), (5, "a b c"), (5, "a b c"), (None, None)], "doc_id long, text string")
     assert sorted(map(tuple, simhash.near_duplicates(rows).select("doc_id", "component_id").collect()), key=str) == [(5, 5), (5, 5), (None, 5), (None, None)]
     assert simhash.drop_near_duplicates(rows).where("doc_id is not null").count() == 1
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    rows = [(1, one), (7, one), (7, two), (7, three), (7, three), (None, three), (None, four), (None, four), (None, one), (9, two), (8, "e"), (None, "f")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (7, two), (7, three), (None, four), (8, "e"), (None, "f")], key=str)
