@@ -25,7 +25,6 @@ BUCKET_BITS = 15
 #: Documents of each language that the likelihoods are counted on, at most by expectation.
 FIT_DOCS = 2000
 ROUNDS = 6
-MOST_LANGUAGES = 3
 #: What a further language must gain, in units of the logarithm of the number of words.
 PENALTY = 3.0
 
@@ -107,7 +106,7 @@ def mixture(likelihood: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     whole = improve(np.full((len(present), p.shape[1]), 1 / p.shape[1]), ROUNDS)
     rank = np.argsort(np.argsort(-whole, axis=1, kind="stable"), axis=1)
     best, value = np.zeros_like(whole), np.full(len(present), -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, p.shape[1]) + 1):
+    for size in range(1, p.shape[1] + 1):
         pi = np.where(rank < size, whole + 1e-9, 0)
         pi = improve(pi / pi.sum(1, keepdims=True), ROUNDS // 2 if size > 1 else 0)
         fit_ = np.add.reduceat(np.log((p * pi[of]).sum(1) + 1e-300), begin) - PENALTY * (size - 1) * np.log(count + 1)
