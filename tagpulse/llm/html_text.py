@@ -1,8 +1,10 @@
 """Main text of web pages, from the container that the pages of a host agree on.
 
-Each page scores its containers by the text that they hold directly, links and
-boilerplate aside, and votes for the best one, named by its tags and classes
-without their numbers.  Spark counts the votes by host.  Then every page is read
+Each page scores its containers by all text in them, links and boilerplate
+aside, and votes for the deepest one that still holds nearly all of the page's
+text, named by its tags and classes without their numbers.  Articles, and what
+has text of its own beside its containers, are taken whole, and lists, tables and
+sections stay with what is around them.  Spark counts the votes by host.  Then every page is read
 again and gives the text under its host's winning path; a page that lacks it
 gives the text under its own best.
 """
@@ -33,6 +35,10 @@ _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol table tbody tr td th dl figure details".split())
 #: Tags that begin and end a block of text.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption summary hr address".split())
+#: Containers that are parts of a text, not the place of one.
+PARTS = frozenset("section ul ol table tbody tr td th dl figure details".split())
+#: Share of a container's text from which one inside it can stand for it.
+NEARLY_ALL = 0.95
 VOID = frozenset("hr br img input meta link".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form".split())
 #: Words in a class, id or role that mark menus, notices, adverts, forms and comments.
@@ -95,23 +101,46 @@ def _text(block: _Block) -> Iterator[tuple[tuple[str, ...], int, str, int]]:
 
 
 def best_path(html: str) -> str | None:
-    """The container with most text of its own outside links and boilerplate."""
-    score: dict[tuple[str, ...], int] = defaultdict(int)
+    """The deepest container with nearly all text outside links and boilerplate, without cutting an article."""
+    own: dict[tuple[str, ...], int] = defaultdict(int)
     for path, skip, found, linked in blocks(html):
         if skip < 0:
-            score[path] += max(0, len(found) - 2 * linked)
-    best = max(score.items(), key=lambda x: (x[1], x[0]), default=(None, 0))
-    return "/".join(best[0]) if best[1] else None
+            own[path] += max(0, len(found) - 2 * linked)
+    whole: dict[tuple[str, ...], int] = defaultdict(int)
+    inside: dict[tuple[str, ...], set[tuple[str, ...]]] = defaultdict(set)
+    for path, size in own.items():
+        for depth in range(len(path) + 1):
+            whole[path[:depth]] += size
+            if depth:
+                inside[path[: depth - 1]].add(path[:depth])
+    best: tuple[str, ...] = ()
+    if not whole[best]:
+        return None
+    while not own[best] and _tag(best) != "article":
+        deeper = max(inside[best], key=lambda x: (whole[x], x))
+        if _tag(deeper) in PARTS or whole[deeper] < NEARLY_ALL * whole[best]:
+            break
+        best = deeper
+    return "/".join(best)
+
+
+def _tag(path: tuple[str, ...]) -> str:
+    return path[-1].split(".")[0] if path else ""
 
 
 def main_text(html: str, path: str | None) -> str:
-    """The blocks under ``path`` outside boilerplate, in page order, one to a line."""
+    """The blocks under ``path`` outside boilerplate, in page order, one to a line.
+
+    On a page with text right beside the container, what holds both is taken.
+    """
+    kept = [(p, t) for p, skip, t, _ in blocks(html) if skip < 0]
     for want in (path, best_path(html)):
         if want is not None:
             under = tuple(want.split("/")) if want else ()
-            found = [t for p, skip, t, _ in blocks(html) if skip < 0 and p[: len(under)] == under]
-            if found:
-                return "\n".join(found)
+            if any(p[: len(under)] == under for p, _ in kept):
+                wider = [p for p, _ in kept if p == under[: len(p)] and _tag(p) not in ("", "html", "body")]
+                under = min(wider, key=len, default=under)
+                return "\n".join(t for p, t in kept if p[: len(under)] == under)
     return ""
 
 

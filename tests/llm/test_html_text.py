@@ -29,5 +29,16 @@ def test_hosts_agree_on_the_container(spark):
     assert found[9] == "short article"
 
 
+def test_an_article_keeps_its_introduction_sections_list_and_table():
+    many = "text " * 200
+    parts = f"<h1>Head</h1><p>Introduction</p><section><p>{many}</p></section><section><ul><li>{many}</li></ul></section><table><tr><td>{many}</td></tr></table>"
+    want = "\n".join(["Head", "Introduction", *[many.strip()] * 3])
+    for tag in ("article", 'div class="post"'):
+        page = f"<body><nav>Menu</nav><{tag}>{parts}</{tag.split()[0]}><footer>End</footer></body>"
+        assert html_text.main_text(page, html_text.best_path(page)) == want
+    path = html_text.best_path(f'<body><div class="post"><div class="text"><p>{many}</p></div></div></body>')
+    assert html_text.main_text('<body><div class="post"><p>First</p><div class="text"><p>Second</p></div></div></body>', path) == "First\nSecond"
+
+
 def test_no_pages(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
