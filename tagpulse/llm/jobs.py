@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, html_text, language, packing, quality_model, repetition, secrets, simhash, toxicity, url_rules
+from tagpulse.llm import (
+    collocations, decontamination, html_text, language, packing, quality_model, repetition, secrets, sentencepieces, simhash, toxicity, url_rules,
+    whitening,
+)
 from tagpulse.sources.feeds import table_path
 
 
@@ -87,3 +90,29 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return simhash.near_duplicates(_read(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return collocations.collocations(_read(spark, source_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checksums of each document's token ids and of the text that they stand for."""
+    found = sentencepieces.encode(_read(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vector on the leading principal components, scaled to variance one."""
+    vectors = _read(spark, source_dir, "embeddings")
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]) if len(model.explained) else F.array().cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("component") - 1).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
