@@ -34,9 +34,9 @@ def _blocked(rows: DataFrame, key: list[str], order: list[str], blocks: Blocks)
         .withColumn("_rn", F.row_number().over(w))
 
 
-def _block_edges(r: DataFrame, key: list[str], order: list[str], extra=()) -> DataFrame:
+def _block_edges(r: DataFrame, key: list[str], order: list[str], extra=(), last: DataFrame | None = None) -> DataFrame:
     """One row per (key, block): whether its first row is flagged by the
-    previous non-empty block of the key."""
+    previous non-empty block of the key, or by its ``last`` month before all blocks."""
     pos = F.struct(*order)
     s = r.groupBy(*key, "_blk").agg(
         F.min_by("creation_month", pos).alias("_first_m"),
@@ -44,9 +44,12 @@ def _block_edges(r: DataFrame, key: list[str], order: list[str], extra=()) -> Da
         *[F.min_by(c, pos).alias(f"_first{c}") for c in extra],
     )
     # One row per (key, block): a small table, ordered along the feed.
-    prev_last = F.lag("_last_m").over(Window.partitionBy(*key).orderBy("_blk"))
-    return s.withColumn("_first_flag", F.coalesce(prev_last != F.col("_first_m"), F.lit(False))) \
-        .drop("_first_m", "_last_m")
+    s = s.withColumn("_prev_m", F.lag("_last_m").over(Window.partitionBy(*key).orderBy("_blk")))
+    if last is not None:
+        s = s.join(last.select(*key, F.col("creation_month").alias("_before_m")), key, "left") \
+            .withColumn("_prev_m", F.coalesce("_prev_m", "_before_m")).drop("_before_m")
+    return s.withColumn("_first_flag", F.coalesce(F.col("_prev_m") != F.col("_first_m"), F.lit(False))) \
+        .drop("_first_m", "_last_m", "_prev_m")
 
 
 def month_change_flags(rows: DataFrame, key: list[str], order: list[str], blocks: Blocks) -> DataFrame:
@@ -59,9 +62,15 @@ def month_change_flags(rows: DataFrame, key: list[str], order: list[str], blocks
 
 
 def assign_panes(
-    rows: DataFrame, key: list[str], order: list[str], time_col: str, blocks: Blocks
+    rows: DataFrame, key: list[str], order: list[str], time_col: str, blocks: Blocks,
+    last: DataFrame | None = None, flagged: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``window_start``, ``month_changed``, ``pane`` and ``fired`` to each row."""
+    """Add ``window_start``, ``month_changed``, ``pane`` and ``fired`` to each row.
+
+    Where ``rows`` go on from earlier ones, ``last`` holds the last
+    ``creation_month`` of each key, and ``flagged`` the number of rows flagged so
+    far in each (key, ``window_start``) as ``flags``.
+    """
     rows = rows.withColumn("_ws", F.date_trunc("hour", time_col))
     r = _blocked(rows, key, order, blocks)
     before = Window.partitionBy(*key, "_blk", "_ws").orderBy(*order).rowsBetween(
@@ -72,7 +81,7 @@ def assign_panes(
     # to the checkpoint folder instead of reading and parsing the input again.
     r = cut_lineage(r)
 
-    edges = _block_edges(r, key, order, extra=("_ws",))
+    edges = _block_edges(r, key, order, extra=("_ws",), last=last)
     chunks = r.groupBy(*key, "_blk", "_ws").agg(
         F.sum(F.col("_flag_in").cast("long")).alias("_n_in")
     ).join(edges, [*key, "_blk"])
@@ -86,6 +95,10 @@ def assign_panes(
         ).alias("_base"),
         F.sum("_chunk_flags").over(Window.partitionBy(*key, "_ws")).alias("_window_flags"),
     )
+    if flagged is not None:
+        so_far = F.coalesce("flags", F.lit(0))
+        chunks = chunks.join(flagged.withColumnRenamed("window_start", "_ws"), [*key, "_ws"], "left") \
+            .withColumns({"_base": F.col("_base") + so_far, "_window_flags": F.col("_window_flags") + so_far}).drop("flags")
     # Back to one row per (key, block) so the join reuses the rows' partitioning.
     per_block = chunks.groupBy(*key, "_blk").agg(
         F.collect_list(F.struct("_ws", "_base", "_window_flags")).alias("_wins"),

@@ -10,6 +10,7 @@ a fresh job folder and return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,27 +190,20 @@ def topic_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- month-change panes ----------------------------------------------------------
 
-_PANE_REPORT_SCHEMA = (
-    "tag_initial STRING, window_start TIMESTAMP, pane BIGINT, fired BOOLEAN, tag STRING, month STRING, "
-    "year STRING, questions BIGINT, closed_questions BIGINT, total_time_closing BIGINT, total_score BIGINT, "
-    "unique_users BIGINT, answer_count BIGINT"
-)
+def run_pane_totals(rows: DataFrame, rejects: DataFrame, totals: panes.PaneTotals, name: str) -> panes.PaneTotals:
+    """Stream tag rows into ``totals``, and rejected lines into the folder ``quarantine`` beside them."""
+    root = totals.root
+    writer = rows.writeStream.option("checkpointLocation", f"{root}/_checkpoints/panes").foreachBatch(totals.add)
+    quarantine = runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
+    runs = [runner.drain(name, writer), runner.drain(f"{name}_quarantine", quarantine)]
+    runner.write_metrics(rows.sparkSession, f"{root}/_metrics/run-{_stamp()}", runs)
+    return totals
 
 
-def run_pane_stream(spark: SparkSession, lines: DataFrame, root: str, time_col: str = "arrival_ts") -> DataFrame:
-    """Stream released month-change panes per tag initial and hour of
-    ``time_col`` into ``root/panes``; rejected lines go to ``root/quarantine``."""
+def run_pane_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Month-change panes per tag initial and arrival hour."""
     rows, rejects = stream_tag_rows(lines, LINE_KEEP)
-    if time_col not in rows.columns:
-        rows = rows.withColumn(time_col, F.current_timestamp())
-    report = panes.pane_report(panes.stream_panes(rows, ("tag_initial",), time_col))
-    runs = [
-        runner.drain("pane_stream", runner.to_parquet(report, f"{root}/panes", f"{root}/_checkpoints/panes")),
-        runner.drain("pane_stream_quarantine",
-                     runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")),
-    ]
-    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
-    return runner.read_sink(spark, f"{root}/panes", _PANE_REPORT_SCHEMA)
+    return run_pane_totals(rows, rejects, panes.PaneTotals(spark, root), "pane_stream").read()
 
 
 def tag_month_pane_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,29 +212,26 @@ def tag_month_pane_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_pane_stream(spark, _file_lines(spark, source_dir), root)
 
 
+def run_live_panes(spark: SparkSession, lines: DataFrame, root: str) -> panes.PaneTotals:
+    """Panes with hours taken from the clock; read them with the time of reading,
+    and the last pane of a quiet key is released once its hour is over."""
+    rows, rejects = stream_tag_rows(lines, LINE_KEEP)
+    totals = panes.PaneTotals(spark, root, time_col="received_ts")
+    return run_pane_totals(rows.withColumn("received_ts", F.current_timestamp()), rejects, totals, "live_panes")
+
+
 def live_arrival_panes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pane job with hours taken from the clock when lines are received."""
     root = job_folder(spark, "live_arrival_panes")
-    return run_pane_stream(spark, _file_lines(spark, source_dir), root, time_col="received_ts")
-
-
-_TOPIC_PANE_SCHEMA = f"partition INT, {_PANE_REPORT_SCHEMA}"
+    return run_live_panes(spark, _file_lines(spark, source_dir), root).read(dt.datetime.now(dt.timezone.utc))
 
 
 def run_topic_pane_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Month-change panes over decoded topic lines, keyed by (partition, tag
-    initial) and ordered by offset, the only order a topic keeps; rejected
-    lines go to ``root/quarantine``."""
+    initial) and ordered by offset, the only order a topic keeps."""
     rows, rejects = stream_tag_rows(lines, TOPIC_KEEP)
-    key = ("partition", "tag_initial")
-    report = panes.pane_report(panes.stream_panes(rows, key, "arrival_ts", order_col="offset"), key)
-    runs = [
-        runner.drain("topic_pane_stream", runner.to_parquet(report, f"{root}/panes", f"{root}/_checkpoints/panes")),
-        runner.drain("topic_pane_stream_quarantine",
-                     runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")),
-    ]
-    runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
-    return runner.read_sink(spark, f"{root}/panes", _TOPIC_PANE_SCHEMA)
+    totals = panes.PaneTotals(spark, root, {"partition": "INT", "tag_initial": "STRING"}, ("offset", "tag_pos"))
+    return run_pane_totals(rows, rejects, totals, "topic_pane_stream").read()
 
 
 def topic_pane_stream(spark: SparkSession, source_dir: str) -> DataFrame:

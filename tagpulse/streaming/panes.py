@@ -1,189 +1,139 @@
-"""Month-change panes on a stream.
+"""Month-change panes of a stream, kept hour by hour in files.
 
-Per key (by default the tag initial), tag rows are taken in feed order.  A
-row is flagged when the key's previous row has a different creation month;
-the flagged row closes the open pane of its arrival hour, which is released
-with its per-(tag, month) measures (``fired``).  When a row of a later hour
-arrives, the pane still open in the earlier hour is released unfired.
+Panes are those of :mod:`tagpulse.operators.panes`, and each micro-batch goes
+through the same block method, so no task holds a key.  From one micro-batch to
+the next three small things are kept: the last month of each key, the number of
+panes that each (key, hour) has released, and its open pane, as one row per tag,
+month and user.  A row of an earlier hour goes on where that hour stopped, so the
+panes are the same however the stream is cut and however its hours interleave.
 
-No built-in operator fires on a data-dependent condition, so this is the one
-job that runs Python: ``applyInPandasWithState`` hands each key's rows of a
-micro-batch to :func:`pane_step` as pandas frames (Arrow batches), and the
-per-key state keeps the last month, the open hour and pane number, and the
-partial measures of the open pane with its distinct users.  Raw rows are
-never kept in state.  The step is vectorised with pandas: no per-row loop.
+A pane is released when the month changes.  One that stays open is released
+unfired once a later hour has begun: for its key, or by the clock, so that a key
+without further rows needs none.
 
 The input must arrive in feed order across micro-batches (for example files
-named in order with ``maxFilesPerTrigger``, or one topic partition per key);
-within a micro-batch rows may come in any order.
+named in order, or the offsets of a topic partition); within one, in any order.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+import datetime as dt
+import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from tagpulse.functions import month_label, whole_days, year_label
-
-STATE_SCHEMA = "last_month STRING, window_micros BIGINT, pane BIGINT, open_pane STRING"
-PANE_COLUMNS_SCHEMA = (
-    "window_micros BIGINT, pane BIGINT, fired BOOLEAN, tag STRING, creation_month STRING, "
-    "questions BIGINT, closed_questions BIGINT, total_time_closing_ms BIGINT, total_score BIGINT, "
-    "unique_users BIGINT, answer_count BIGINT"
-)
-_SUMS = ["closed", "time_to_close_ms", "score", "answer_count"]
-_OUT_COLS = [
-    "window_micros", "pane", "fired", "tag", "creation_month", "questions", "closed_questions",
-    "total_time_closing_ms", "total_score", "unique_users", "answer_count",
-]
-
-
-def _partials(rows: pd.DataFrame) -> pd.DataFrame:
-    """Measures per (window, pane, tag, month), distinct users kept as sets."""
-    g = rows.groupby(["window_micros", "pane", "tag", "creation_month"], sort=False)
-    out = g[_SUMS].sum()
-    out["questions"] = g.size()
-    out["users"] = g["user_id"].agg(lambda s: set(s.tolist()))
-    return out.reset_index()
-
-
-def _open_pane_frame(text: str, window_micros: int, pane: int) -> pd.DataFrame:
-    items = json.loads(text)
-    return pd.DataFrame({
-        "window_micros": [window_micros] * len(items),
-        "pane": [pane] * len(items),
-        "tag": [i[0] for i in items],
-        "creation_month": [i[1] for i in items],
-        "questions": [i[2] for i in items],
-        "closed": [i[3] for i in items],
-        "time_to_close_ms": [i[4] for i in items],
-        "score": [i[5] for i in items],
-        "answer_count": [i[6] for i in items],
-        "users": [set(i[7]) for i in items],
-    })
-
-
-def _open_pane_text(p: pd.DataFrame) -> str:
-    return json.dumps([
-        [r.tag, r.creation_month, int(r.questions), int(r.closed), int(r.time_to_close_ms),
-         int(r.score), int(r.answer_count), sorted(int(u) for u in r.users)]
-        for r in p.itertuples(index=False)
-    ])
-
-
-def _combine(parts: pd.DataFrame) -> pd.DataFrame:
-    g = parts.groupby(["window_micros", "pane", "tag", "creation_month"], sort=False)
-    out = g[["questions", *_SUMS]].sum()
-    out["users"] = g["users"].agg(lambda s: set().union(*s))
-    return out.reset_index()
-
-
-def _emit(parts: pd.DataFrame, key: tuple, fired: bool) -> pd.DataFrame:
-    out = pd.DataFrame({
-        "window_micros": parts["window_micros"].astype("int64"),
-        "pane": parts["pane"].astype("int64"),
-        "fired": fired,
-        "tag": parts["tag"],
-        "creation_month": parts["creation_month"],
-        "questions": parts["questions"].astype("int64"),
-        "closed_questions": parts["closed"].astype("int64"),
-        "total_time_closing_ms": parts["time_to_close_ms"].astype("int64"),
-        "total_score": parts["score"].astype("int64"),
-        "unique_users": parts["users"].map(len).astype("int64"),
-        "answer_count": parts["answer_count"].astype("int64"),
-    })[_OUT_COLS]
-    for i, value in enumerate(key):
-        out.insert(i, f"_key{i}", value)
-    return out
-
-
-def pane_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Advance one key by the rows of a micro-batch; yield released panes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_order", "tag_pos"], kind="stable").reset_index(drop=True)
-    if state.exists:
-        last_month, s_window, s_pane, s_open = state.get
-    else:
-        last_month, s_window, s_pane, s_open = None, None, 0, "[]"
-
-    month = rows["creation_month"]
-    prev = month.shift(1)
-    prev.iloc[0] = last_month
-    flag = (prev.notna() & (prev != month)).astype("int64")
-    window = rows["window_micros"].astype("int64")
-    base = np.where(window.to_numpy() == (s_window if s_window is not None else -1), s_pane, 0)
-    before = flag.groupby(window).cumsum() - flag
-    rows["pane"] = base + before.to_numpy()
-    flags_in_window = flag.groupby(window).transform("sum").to_numpy() + base
-
-    parts = _partials(rows)
-    if s_window is not None and s_open != "[]":
-        parts = _combine(pd.concat([parts, _open_pane_frame(s_open, s_window, s_pane)], ignore_index=True))
-
-    last_window = int(window.iloc[-1])
-    window_flags = pd.Series(flags_in_window, index=window.to_numpy()).groupby(level=0).max()
-    if s_window is not None and s_window not in window_flags.index:
-        window_flags.loc[s_window] = s_pane
-    fired = parts["pane"].to_numpy() < parts["window_micros"].map(window_flags).to_numpy()
-    later = parts["window_micros"].to_numpy() != last_window
-
-    out = [_emit(parts[fired], key, True), _emit(parts[~fired & later], key, False)]
-    open_now = parts[~fired & ~later]
-    state.update((str(month.iloc[-1]), last_window, int(window_flags.loc[last_window]), _open_pane_text(open_now)))
-    yield pd.concat(out, ignore_index=True)
-
-
-# Ship this module's functions to the Python workers by value, so the step
-# runs on executors where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def stream_panes(
-    tag_rows: DataFrame, key=("tag_initial",), time_col: str = "arrival_ts", order_col: str = "seq"
-) -> DataFrame:
-    """Released panes of a stream of tag rows, keyed by the ``key`` columns,
-    ordered by (``order_col``, tag position) and with hour windows of
-    ``time_col``; append mode.  The key columns lead the output."""
-    key = [key] if isinstance(key, str) else list(key)
-    rows = tag_rows.select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
-        F.col(order_col).cast("long").alias("_order"), "tag_pos",
-        F.unix_micros(F.date_trunc("hour", time_col)).alias("window_micros"),
-        "tag", "creation_month",
-        F.col("closed").cast("long").alias("closed"),
-        "time_to_close_ms",
-        F.col("score").cast("long").alias("score"),
-        "user_id",
-        F.col("answer_count").cast("long").alias("answer_count"),
-    )
-    key_schema = ", ".join(f"_key{i} {rows.schema[f'_key{i}'].dataType.simpleString()}" for i in range(len(key)))
-    out = rows.groupBy(*[f"_key{i}" for i in range(len(key))]).applyInPandasWithState(
-        pane_step, f"{key_schema}, {PANE_COLUMNS_SCHEMA}", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return out.select(*[F.col(f"_key{i}").alias(k) for i, k in enumerate(key)], *PANE_OUTPUT)
-
-
-PANE_OUTPUT = [c.split(" ")[0] for c in PANE_COLUMNS_SCHEMA.split(", ")]
-
-
-def pane_report(panes: DataFrame, key=("tag_initial",)) -> DataFrame:
-    """Released panes as report rows with window and pane."""
-    key = [key] if isinstance(key, str) else list(key)
-    return panes.select(
-        *key,
-        F.timestamp_micros("window_micros").alias("window_start"),
-        "pane", "fired", "tag",
-        month_label("creation_month").alias("month"),
-        year_label("creation_month").alias("year"),
-        "questions", "closed_questions",
-        whole_days("total_time_closing_ms").alias("total_time_closing"),
-        "total_score", "unique_users", "answer_count",
-    )
+from tagpulse.operators import measures
+from tagpulse.operators.ordered import blocks_for
+from tagpulse.operators.panes import assign_panes
+from tagpulse.session import cut_lineage
+from tagpulse.sources import tables
+
+ADDITIVE = [c for c in measures.MEASURES if c != "unique_users"]
+#: An hour with so many parts is written anew as one when it is touched.
+MOST_PARTS = 20
+
+
+class PaneTotals:
+    """The panes under ``root``; ``key`` gives the key columns and their types."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, key: dict[str, str] | None = None, order: tuple[str, ...] = ("seq", "tag_pos"),
+        time_col: str = "arrival_ts", rows_per_block: int = 2_000_000,
+    ):
+        types = key or {"tag_initial": "STRING"}
+        self.spark, self.root, self.key, self.order = spark, root, list(types), list(order)
+        self.time_col, self.rows_per_block = time_col, rows_per_block
+        keys = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        pane = f"{keys}, window_start TIMESTAMP, pane BIGINT, tag STRING, creation_month STRING"
+        self.released_schema = f"{pane}, " + ", ".join(f"{c} BIGINT" for c in measures.MEASURES)
+        self.open_schema = f"{pane}, user_id INT, " + ", ".join(f"{c} BIGINT" for c in ADDITIVE)
+        last = T.StructType.fromDDL(f"{keys}, creation_month STRING, newest_hour TIMESTAMP")
+        self.last = tables.VersionedTable(spark, f"{root}/last", last)
+
+    def read(self, now: dt.datetime | None = None) -> DataFrame:
+        """All panes released so far, as report rows with hour and pane.
+
+        With ``now``, the open panes of hours that ended by then are released too.
+        """
+        state = self.last.meta()
+        fired = self._read([p for parts in state.get("panes", {}).values() for p in parts], self.released_schema)
+        waiting = self._read(state.get("open", {}).values(), self.open_schema).where("tag is not null")
+        over = F.col("window_start") < F.col("newest_hour")
+        if now is not None:
+            over = over | (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(now))
+        unfired = self._measures(waiting.join(self.last.read().select(*self.key, "newest_hour"), self.key).where(over))
+        both = fired.withColumn("fired", F.lit(True)).unionByName(unfired.withColumn("fired", F.lit(False)))
+        return both.select(
+            *self.key, "window_start", "pane", "fired", "tag",
+            month_label("creation_month").alias("month"), year_label("creation_month").alias("year"),
+            "questions", "closed_questions", whole_days("total_time_closing_ms").alias("total_time_closing"),
+            "total_score", "unique_users", "answer_count",
+        )
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the tag rows of a micro-batch and release the panes that they end."""
+        state = self.last.meta()
+        if state.get("batch_id", -1) >= batch_id:
+            return
+        wanted = [*self.key, *self.order, self.time_col, "tag", "creation_month", "time_to_close_ms", "closed", "score", "user_id", "answer_count"]
+        rows = cut_lineage(rows.select(*dict.fromkeys(wanted)))
+        hours = [str(h) for (h,) in rows.select(_hour(self.time_col)).distinct().collect()]
+        if not hours:
+            return
+        opened = self._read([state["open"][h] for h in hours if h in state.get("open", {})], self.open_schema)
+        before = opened.where("tag is null").select(*self.key, "window_start", F.col("pane").alias("flags"))
+        last = self.last.read()
+        blocks = blocks_for(rows, self.order[0], self.rows_per_block)
+        placed = cut_lineage(assign_panes(rows, self.key, self.order, self.time_col, blocks, last, before))
+
+        window = [*self.key, "window_start"]
+        flags = placed.groupBy(*window).agg(F.count_if("month_changed").alias("flags")).unionByName(before)
+        flags = flags.groupBy(*window).agg(F.sum("flags").alias("flags"))
+        group = [*window, "pane", "tag", "creation_month", "user_id"]
+        parts = placed.groupBy(*group).agg(*measures.additive_columns()).unionByName(opened.where("tag is not null"))
+        per_user = parts.groupBy(*group).agg(*[F.sum(c).alias(c) for c in ADDITIVE]).join(flags, window)
+        per_user = cut_lineage(per_user.withColumn("fired", F.col("pane") < F.col("flags")).drop("flags"))
+
+        fired = self._write(self._measures(per_user.where("fired")))
+        # A row without a tag holds the number of the open pane, even while that is empty.
+        numbers = flags.withColumnRenamed("flags", "pane")
+        still_open = self._write(per_user.where("not fired").drop("fired").unionByName(numbers, allowMissingColumns=True))
+        panes = dict(state.get("panes", {}))
+        for (hour,) in per_user.where("fired").select(_hour("window_start")).distinct().collect():
+            panes[str(hour)] = [*panes.get(str(hour), []), f"{fired}/hour={hour}"]
+        crowded = [h for h in hours if len(panes.get(h, [])) > MOST_PARTS]
+        if crowded:
+            whole = self._write(self._read([p for h in crowded for p in panes[h]], self.released_schema))
+            panes |= {h: [f"{whole}/hour={h}"] for h in crowded}
+        position = F.struct(*self.order)
+        ends = rows.groupBy(*self.key).agg(
+            F.max_by("creation_month", position).alias("creation_month"), F.max(F.date_trunc("hour", self.time_col)).alias("newest_hour")
+        )
+        both = last.withColumn("step", F.lit(0)).unionByName(ends.withColumn("step", F.lit(1)))
+        self.last.commit(
+            both.groupBy(*self.key).agg(F.max_by("creation_month", "step").alias("creation_month"), F.max("newest_hour").alias("newest_hour")),
+            {"batch_id": batch_id, "panes": panes, "open": state.get("open", {}) | {h: f"{still_open}/hour={h}" for h in hours}},
+        )
+
+    def _measures(self, per_user: DataFrame) -> DataFrame:
+        return per_user.groupBy(*self.key, "window_start", "pane", "tag", "creation_month").agg(
+            *[F.sum(c).alias(c) for c in ADDITIVE], F.count(F.lit(1)).alias("unique_users")
+        )
+
+    def _write(self, rows: DataFrame) -> str:
+        """A new part, a folder for each hour; a large hour gets several tasks and files."""
+        folder = f"{self.root}/parts/{uuid.uuid4().hex}"
+        rows.withColumn("hour", _hour("window_start")).hint("rebalance", "hour").write.partitionBy("hour").parquet(folder)
+        return folder
+
+    def _read(self, folders, schema: str) -> DataFrame:
+        folders = list(folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+
+def _hour(time_col: str):
+    """The hour of an instant, in seconds since 1970."""
+    return F.unix_seconds(F.date_trunc("hour", time_col)).alias("hour")

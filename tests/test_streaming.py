@@ -4,6 +4,7 @@ The feed is split into files in seq order; with one file per trigger each file
 is one micro-batch.  Results are checked against batch computations.
 """
 
+import datetime as dt
 import os
 import time
 
@@ -16,7 +17,7 @@ from tagpulse.operators import measures, parse, tags
 from tagpulse.plans import feed, topic
 from tagpulse.plans import panes as batch_panes
 from tagpulse.sources import feeds
-from tagpulse.streaming import jobs, months
+from tagpulse.streaming import jobs, months, panes
 
 PARTS = 4
 
@@ -193,3 +194,41 @@ def test_topic_pane_stream_equals_batch_partition_panes_less_last_open(spark, sm
     cols = [*key, "window_start", "pane", "fired", "tag", "questions", "total_score", "unique_users"]
     assert got.count() == want.count()
     assert same(got.select(*cols), want.select(*cols))
+
+
+def pane_rows(spark, *rows):
+    """Made-up tag rows of (seq, arrival, month)."""
+    return spark.createDataFrame(
+        [(seq, 0, "a", dt.datetime.fromisoformat(f"2024-03-01T{at}:00+00:00"), "ab", month, 0, True, 1, seq % 3, 1) for seq, at, month in rows],
+        "seq long, tag_pos int, tag_initial string, arrival_ts timestamp, tag string, creation_month string, time_to_close_ms long, "
+        "closed boolean, score int, user_id int, answer_count int",
+    )
+
+
+INTERLEAVED = [
+    (1, "01:10", "202001"), (2, "01:20", "202001"), (3, "01:30", "202002"), (4, "02:00", "202002"), (5, "01:40", "202002"),
+    (6, "01:50", "202003"), (7, "02:10", "202001"), (8, "01:55", "202001"), (9, "03:00", "202001"), (10, "02:20", "202001"),
+]
+
+
+@pytest.mark.parametrize("cuts", [(10,), (5, 10), (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)])
+def test_panes_of_interleaved_hours_do_not_depend_on_cuts(spark, scratch, cuts, monkeypatch):
+    monkeypatch.setattr(panes, "MOST_PARTS", 1)
+    totals = panes.PaneTotals(spark, scratch, rows_per_block=3)
+    for batch, (low, high) in enumerate(zip((0, *cuts), cuts)):
+        for _ in range(1 + (batch == 1)):  # a replayed micro-batch changes nothing
+            totals.add(pane_rows(spark, *INTERLEAVED[low:high]), batch)
+    # In feed order the month changes at rows 3, 6 and 7; each is the last of its pane.
+    want = {(1, 0, True, "Jan", 2, 2), (1, 0, True, "Feb", 1, 1), (1, 1, True, "Feb", 1, 1), (1, 1, True, "Mar", 1, 1),
+            (1, 2, False, "Jan", 1, 1), (2, 0, True, "Feb", 1, 1), (2, 0, True, "Jan", 1, 1), (2, 1, False, "Jan", 1, 1)}
+    found = totals.read().select(F.hour("window_start"), "pane", "fired", "month", "questions", "unique_users")
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
+def test_the_clock_releases_the_pane_of_a_quiet_key(spark, scratch):
+    totals = panes.PaneTotals(spark, scratch)
+    totals.add(pane_rows(spark, (1, "01:10", "202001")), 0)
+    assert totals.read().count() == 0
+    assert totals.read(dt.datetime(2024, 3, 1, 1, 59, tzinfo=dt.timezone.utc)).count() == 0
+    row = totals.read(dt.datetime(2024, 3, 1, 2, 0, tzinfo=dt.timezone.utc)).first()
+    assert (row["pane"], row["fired"], row["questions"]) == (0, False, 1)
