@@ -9,9 +9,12 @@ session's shared checkpoint folder and returns the written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
@@ -20,6 +23,8 @@ from tagpulse.session import job_folder
 from tagpulse.sources import feeds, tables
 
 MONTH_KEY = ["tag", "creation_month"]
+_PARSED_SCHEMA = "value STRING, reject_reason STRING, creation_date TIMESTAMP, closed_date TIMESTAMP, score INT, user_id INT, " \
+    "answer_count INT, tags ARRAY<STRING>, rejected BOOLEAN"
 _USERS_SCHEMA = "tag STRING, user_id INT, run STRING, creation_month STRING"
 _STATS_SCHEMA = "tag STRING, creation_month STRING, questions BIGINT, closed_questions BIGINT, " \
     "total_time_closing_ms BIGINT, total_score BIGINT, unique_users BIGINT, answer_count BIGINT"
@@ -47,14 +52,35 @@ def backfill_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return report, parse.rejected_lines(classified, keep=("seq",))
 
 
+@contextmanager
+def parsed_once(lines: DataFrame, quarantine_root: str, keep=("seq",)) -> Iterator[DataFrame]:
+    """The tag rows of ``lines``, whose rejects are quarantined.
+
+    Lines are read and parsed once: what the report needs of a valid line, or a
+    rejected line with its reason, is written beside the quarantine, and removed
+    when the ``with`` block is over.
+    """
+    spark = lines.sparkSession
+    folder = f"{quarantine_root}/_parsed-{uuid.uuid4().hex}"
+    rejected = F.col("reject_reason").isNotNull()
+    unless = lambda c: F.when(~rejected, F.col(c)).alias(c)
+    parse.classify_lines(lines, keep=keep).select(
+        *keep, F.when(rejected, F.col("value")).alias("value"), "reject_reason", rejected.alias("rejected"),
+        *map(unless, ("creation_date", "closed_date", "score", "user_id", "answer_count", "tags")),
+    ).write.partitionBy("rejected").parquet(folder)
+    parsed = spark.read.schema(f"{_PARSED_SCHEMA}, " + ", ".join(f"{c} BIGINT" for c in keep)).parquet(folder)
+    _quarantine(spark, quarantine_root).commit(parsed.where("rejected").select(*keep, "value", "reject_reason"))
+    yield tags.explode_tags(parsed.where("not rejected"), carry=())
+    tables.remove_folder(spark, folder)
+
+
 def run_backfill(spark: SparkSession, lines: DataFrame, report_root: str, quarantine_root: str) -> DataFrame:
     """Quarantine the rejects, create the report table if absent and replace
     its content with the report of ``lines``.  A rerun commits the same rows."""
-    report, rejects = backfill_report(lines)
-    _quarantine(spark, quarantine_root).commit(rejects)
     target = _report_table(spark, report_root)
     target.create_if_absent()
-    return target.commit(report)
+    with parsed_once(lines, quarantine_root) as rows:
+        return target.commit(measures.report_from_tag_rows(rows))
 
 
 def tag_month_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,29 +89,37 @@ def tag_month_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_backfill(spark, feeds.question_lines(spark, source_dir), f"{root}/report", f"{root}/quarantine")
 
 
-def _start_from_history(spark, source_dir, root) -> tables.VersionedTable:
-    target = _report_table(spark, f"{root}/report")
-    if not target.exists():
-        target.commit(feeds.report_history(spark, source_dir))
+def report_by_key(spark: SparkSession, root: str, key=tuple(schemas.REPORT_KEY)) -> tables.BucketedTable:
+    """A report table of which a merge writes only the buckets that it touches."""
+    return tables.BucketedTable(spark, root, schemas.REPORT, key)
+
+
+def _from_history(spark, source_dir, root) -> tables.BucketedTable:
+    target = report_by_key(spark, f"{root}/report")
+    target.add(feeds.report_history(spark, source_dir), lambda stored, batch: batch)
     return target
 
 
+def run_upsert(target: tables.BucketedTable, lines: DataFrame, quarantine_root: str) -> DataFrame:
+    """Replace every stored row of each key that the report of ``lines`` has."""
+    with parsed_once(lines, quarantine_root) as rows:
+        return target.replace(
+            measures.report_from_tag_rows(rows), lambda stored, batch: tables.upsert_by_key(stored, batch, schemas.REPORT_KEY)
+        )
+
+
 def report_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace every stored row of each key the backfill refreshes."""
     root = job_folder(spark, "report_upsert")
-    target = _start_from_history(spark, source_dir, root)
-    batch, rejects = backfill_report(feeds.question_lines(spark, source_dir))
-    _quarantine(spark, f"{root}/quarantine").commit(rejects)
-    return target.commit(tables.upsert_by_key(target.read(), batch, schemas.REPORT_KEY))
+    return run_upsert(_from_history(spark, source_dir, root), feeds.question_lines(spark, source_dir), f"{root}/quarantine")
 
 
 def report_backfill_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the backfill rows not already stored identically in all columns."""
     root = job_folder(spark, "report_backfill_merge")
-    target = _start_from_history(spark, source_dir, root)
-    batch, rejects = backfill_report(feeds.question_lines(spark, source_dir))
-    _quarantine(spark, f"{root}/quarantine").commit(rejects)
-    return target.commit(tables.insert_unique(target.read(), batch))
+    target = _from_history(spark, source_dir, root)
+    with parsed_once(feeds.question_lines(spark, source_dir), f"{root}/quarantine") as rows:
+        return target.add(measures.report_from_tag_rows(rows), tables.rows_not_stored)
 
 
 def report_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,12 +129,11 @@ def report_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.reconcile(batch, stored, schemas.REPORT_KEY, schemas.REPORT_COLUMNS)
 
 
-def table_insert_unique(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
+def table_insert_unique(spark: SparkSession, source_dir: str, key=tuple(schemas.REPORT_COLUMNS)) -> DataFrame:
     """Insert the stored report rows into an empty table keyed by ``key``
     (all nine columns by default)."""
-    target = _report_table(spark, f"{job_folder(spark, 'table_insert_unique')}/report")
-    target.create_if_absent()
-    return target.commit(tables.insert_unique(target.read(), feeds.report_history(spark, source_dir), key))
+    target = report_by_key(spark, f"{job_folder(spark, 'table_insert_unique')}/report", key)
+    return target.add(feeds.report_history(spark, source_dir), lambda stored, batch: tables.rows_not_stored(stored, batch, key))
 
 
 def table_layout(spark: SparkSession, source_dir: str, buckets: int = 4) -> DataFrame:
@@ -153,7 +186,7 @@ def full_history_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored report as a whole with the rebuild from every source."""
     root = job_folder(spark, "report_rebuild")
-    _start_from_history(spark, source_dir, root)
+    _report_table(spark, f"{root}/report").commit(feeds.report_history(spark, source_dir))
     return run_full_history(spark, source_dir, f"{root}/report", f"{root}/quarantine")
 
 
@@ -207,11 +240,8 @@ LATEST_SCHEMA = (
 
 def run_question_latest(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
     """Merge the valid questions of one batch of lines into the table."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    table = tables.VersionedTable(spark, table_root, _parse_datatype_string(LATEST_SCHEMA))
-    table.create_if_absent()
-    return table.commit(merge_latest(table.read(), parse.parse_questions(lines)))
+    table = tables.BucketedTable(spark, table_root, T.StructType.fromDDL(LATEST_SCHEMA), ["id"])
+    return table.replace(parse.parse_questions(lines), merge_latest)
 
 
 def question_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,6 +250,56 @@ def question_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_question_latest(spark, feeds.question_lines(spark, source_dir), f"{root}/questions")
 
 
+_VALUES = ["creation_date", "closed_date", "deletion_date", "score", "user_id", "answer_count", "tags"]
+_VERSIONS_SCHEMA = (
+    "id STRING, version BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP, creation_date TIMESTAMP, closed_date TIMESTAMP, "
+    "deletion_date TIMESTAMP, score INT, user_id INT, answer_count INT, tags ARRAY<STRING>, first_seq BIGINT, lines BIGINT"
+)
+
+
+def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Dated versions of questions after a batch of typed questions.
+
+    Of each id, the newest stored version goes before its new lines, in seq order.
+    A line with other values than the one before it ends that version and opens
+    the next.  Lines up to ``last_seq``, the last one counted, were applied before.
+    """
+    values = F.struct(*_VALUES)
+    now = stored.where("valid_to is null").select(
+        "id", "version", "first_seq", F.col("last_seq").alias("seq"), "valid_from", "lines", values.alias("v")
+    )
+    new = batch.select(
+        "id", F.lit(None).cast("long").alias("version"), F.col("seq").alias("first_seq"), "seq",
+        F.col("arrival_ts").alias("valid_from"), F.lit(1).cast("long").alias("lines"), values.alias("v"),
+    )
+    of_id = Window.partitionBy("id")
+    in_order = of_id.orderBy("seq")
+    applied = F.max(F.when(F.col("version").isNotNull(), F.col("seq"))).over(of_id)
+    rows = now.unionByName(new).withColumn("applied", applied).where("version is not null or applied is null or seq > applied")
+    opens = F.row_number().over(in_order) == 1
+    opens = opens | ~F.col("v").eqNullSafe(F.lag("v").over(in_order))
+    rows = rows.withColumn("opens", opens.cast("long")).withColumn("base", F.coalesce(F.max("version").over(of_id), F.lit(1)))
+    rows = rows.withColumn("version", F.col("base") + F.sum("opens").over(in_order) - 1)
+    found = rows.groupBy("id", "version").agg(
+        F.min_by(F.struct("valid_from", "v", "first_seq"), "seq").alias("first"), F.sum("lines").alias("lines"), F.max("seq").alias("last_seq")
+    ).select("id", "version", "first.*", "lines", "last_seq")
+    dated = found.withColumn("valid_to", F.lead("valid_from").over(of_id.orderBy("version")))
+    return stored.where("valid_to is not null").unionByName(dated.select("*", "v.*").drop("v"))
+
+
+def run_question_versions(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
+    """Merge the valid questions of one batch of lines into the history of all questions."""
+    schema = T.StructType.fromDDL(f"{_VERSIONS_SCHEMA}, last_seq BIGINT")
+    table = tables.BucketedTable(spark, table_root, schema, ["id"])
+    return table.replace(parse.parse_questions(lines), merge_versions).drop("last_seq")
+
+
+def question_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state that a question was in, with the time it began and ended."""
+    root = job_folder(spark, "question_versions")
+    return run_question_versions(spark, feeds.question_lines(spark, source_dir), f"{root}/versions")
+
+
 def run_partitioned_write(spark: SparkSession, lines: DataFrame, table_root: str, quarantine_root: str) -> DataFrame:
     """Write typed questions partitioned by creation month; rejects quarantined."""
     from tagpulse.functions import month_key
@@ -322,6 +402,16 @@ REPORT_BACKFILL_MERGE_SQL = f"""WITH {_REPORT_CTE_SQL}
 SELECT {_ALL} FROM report_history
 UNION ALL (SELECT {_ALL} FROM report EXCEPT SELECT {_ALL} FROM report_history)"""
 
+QUESTION_VERSIONS_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+v AS (SELECT *, {{'a': creation_date, 'b': closed_date, 'c': deletion_date, 'd': score, 'e': user_id, 'f': answer_count, 'g': tags}} AS v
+      FROM questions),
+o AS (SELECT *, (row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)::BIGINT AS opens FROM v WINDOW w AS (PARTITION BY id ORDER BY seq)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY seq) AS version FROM o),
+g AS (SELECT id, version::BIGINT AS version, min(seq) AS first_seq, count(*) AS lines FROM n GROUP BY id, version)
+SELECT g.id, g.version, q.arrival_ts AS valid_from, lead(q.arrival_ts) OVER (PARTITION BY g.id ORDER BY g.version) AS valid_to,
+  q.creation_date, q.closed_date, q.deletion_date, q.score, q.user_id, q.answer_count, q.tags, g.first_seq, g.lines
+FROM g JOIN questions q ON q.seq = g.first_seq"""
+
 TABLE_INSERT_UNIQUE_SQL = "SELECT DISTINCT * FROM report_history"
 TABLE_LAYOUT_SQL = "SELECT * FROM report_history"
 

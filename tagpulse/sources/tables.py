@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagpulse.session import cut_lineage
+
 _COMMITS = "_commits"
+#: A bucket with so many folders is written as one by the next change.
+MOST_PARTS = 20
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -50,6 +54,12 @@ def _read_small_file(spark: SparkSession, path: str) -> str:
     return "\n".join(spark.sparkContext.textFile(path, 1).collect())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself has written in this run."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
     """A Parquet table at ``root`` whose content is its newest committed version.
 
@@ -94,7 +104,12 @@ class VersionedTable:
             self.spark.read.parquet(m["data"])
 
     def commit(self, df: DataFrame, meta=None, partition_by=None) -> DataFrame:
-        """Write ``df`` as the next version and commit it; returns the new content.
+        """Write ``df`` as the next version and commit it; returns the new content."""
+        self.write(df, meta, partition_by)
+        return self.read()
+
+    def write(self, df: DataFrame, meta=None, partition_by=None) -> None:
+        """Write ``df`` as the next version and commit it.
 
         ``meta`` is a dict, or a function that gives one from the data's folder.
 
@@ -110,7 +125,6 @@ class VersionedTable:
         writer.parquet(data)
         record = {"version": nxt, "data": data, **((meta(data) if callable(meta) else meta) or {})}
         _write_small_file(self.spark, f"{self.root}/{_COMMITS}/{nxt:08d}.json", json.dumps(record))
-        return self.read()
 
     def create_if_absent(self) -> bool:
         """Commit an empty first version unless one exists; True when created."""
@@ -122,6 +136,74 @@ class VersionedTable:
         return True
 
 
+class BucketedTable:
+    """A Parquet table at ``root`` that can be changed in parts.
+
+    Rows are dealt into ``buckets`` by a hash of their ``key``, and each bucket is
+    a list of folders.  A change reads and writes only the buckets that its batch
+    has keys of; the commit names the folders of all others as before.  The number
+    of buckets is set by the first change: choose it so that a bucket is some
+    hundred megabytes once the table has grown.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key, buckets: int = 16):
+        self.spark, self.schema, self.key, self.buckets = spark, schema, list(key), buckets
+        self.versions = VersionedTable(spark, root)
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders of each bucket."""
+        return self.versions.meta().get("folders", {})
+
+    def read(self) -> DataFrame:
+        return self._read(self.folders().values())
+
+    def _read(self, buckets) -> DataFrame:
+        paths = [folder for parts in buckets for folder in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, batch: DataFrame, change) -> DataFrame:
+        """Give the buckets that ``batch`` touches the rows ``change(stored, batch)``; returns the table."""
+        return self._commit(batch, change, keep=False)
+
+    def add(self, batch: DataFrame, choose) -> DataFrame:
+        """Store the rows ``choose(stored, batch)`` beside those of the buckets that ``batch`` touches.
+
+        Stored files stay, until a bucket has MOST_PARTS folders and is written as one.
+        """
+        return self._commit(batch, choose, keep=True)
+
+    def _commit(self, batch: DataFrame, change, keep: bool) -> DataFrame:
+        state = self.versions.meta()
+        folders, n = dict(state.get("folders", {})), state.get("buckets", self.buckets)
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(n)).alias("bucket")
+        touched = []
+        if folders:
+            batch = cut_lineage(batch)
+            touched = [str(b) for (b,) in batch.select(bucket).distinct().collect() if str(b) in folders]
+        stored = self._read(folders[b] for b in touched)
+        rows = change(stored, batch).select(*self.schema.fieldNames())
+        full = [b for b in touched if keep and len(folders[b]) >= MOST_PARTS]
+        if full:
+            rows = rows.unionByName(self._read(folders[b] for b in full))
+
+        def record(data: str) -> dict:
+            for b in full if keep else touched:
+                del folders[b]
+            for b in _partitions(self.spark, data, "bucket"):
+                folders[b] = [*folders.get(b, []), f"{data}/bucket={b}"]
+            return {"buckets": n, "folders": folders}
+
+        self.versions.write(rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), record, ["bucket"])
+        return self.read()
+
+
+def _partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the partition column that a written folder has."""
+    fs, path = _hadoop_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return [name.split("=", 1)[1] for name in names if name.startswith(f"{column}=")]
+
+
 # -- table DDL and layout -----------------------------------------------------
 
 def _ddl_columns(schema: T.StructType) -> str:

@@ -5,6 +5,7 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse import schemas
 from tagpulse.plans import analysis, feed, report
@@ -50,22 +51,39 @@ def test_insert_unique_with_a_narrower_key(spark, small):
 
 
 def test_upsert_rerun_changes_nothing(spark, small, scratch):
-    target = tables.VersionedTable(spark, f"{scratch}/t", schemas.REPORT)
-    target.commit(feeds.report_history(spark, small))
-    batch, _ = report.backfill_report(feeds.question_lines(spark, small))
-    first = target.commit(tables.upsert_by_key(target.read(), batch, schemas.REPORT_KEY))
-    second = target.commit(tables.upsert_by_key(target.read(), batch, schemas.REPORT_KEY))
+    target = report.report_by_key(spark, f"{scratch}/t")
+    target.add(feeds.report_history(spark, small), lambda stored, batch: batch)
+    lines = feeds.question_lines(spark, small)
+    first = report.run_upsert(target, lines, f"{scratch}/q")
+    second = report.run_upsert(target, lines, f"{scratch}/q")
     assert same(first, second)
-    keys = batch.select(*schemas.REPORT_KEY)
+    keys = feed.format_report(spark, small).select(*schemas.REPORT_KEY)
     assert first.join(keys, schemas.REPORT_KEY).groupBy(*schemas.REPORT_KEY).count().where("count > 1").count() == 0
+    assert not glob.glob(f"{scratch}/q/_parsed*")
+
+
+def test_merges_write_touched_buckets_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_PARTS", 3)
+    table = tables.BucketedTable(spark, f"{scratch}/t", T.StructType.fromDDL("k INT, v STRING"), ["k"], buckets=8)
+    rows = lambda *r: spark.createDataFrame(r, "k INT, v STRING")
+    table.add(rows(*[(i, "old") for i in range(100)]), lambda stored, batch: batch)
+    before = table.folders()
+    table.replace(rows((7, "new")), lambda stored, batch: tables.upsert_by_key(stored, batch, ["k"]))
+    after = table.folders()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert {tuple(r) for r in table.read().collect()} == {(i, "new" if i == 7 else "old") for i in range(100)}
+    for i in range(5):
+        table.add(rows((7, "new"), (200 + i, "more"), (200 + i, "more")), tables.rows_not_stored)
+    assert max(map(len, table.folders().values())) <= 3
+    assert table.read().count() == 105 and table.read().where("v = 'more'").count() == 5
 
 
 def test_backfill_merge_replay_adds_nothing(spark, small, scratch):
-    target = tables.VersionedTable(spark, f"{scratch}/t", schemas.REPORT)
-    target.commit(feeds.report_history(spark, small))
-    batch, _ = report.backfill_report(feeds.question_lines(spark, small))
-    first = target.commit(tables.insert_unique(target.read(), batch))
-    second = target.commit(tables.insert_unique(target.read(), batch))
+    target = report.report_by_key(spark, f"{scratch}/t")
+    target.add(feeds.report_history(spark, small), lambda stored, batch: batch)
+    batch = feed.format_report(spark, small)
+    first = target.add(batch, tables.rows_not_stored)
+    second = target.add(batch, tables.rows_not_stored)
     assert same(first, second)
 
 
@@ -106,21 +124,31 @@ def test_incremental_backfill_rerun_and_failure_leave_no_trace(spark, small, scr
     assert same(out, feed.format_report(spark, small))
 
 
-def test_question_latest_in_batches_and_replay(spark, small, scratch):
+@pytest.mark.parametrize("run, whole", [
+    (report.run_question_latest, analysis.question_latest), (report.run_question_versions, report.question_versions),
+])
+def test_question_tables_in_batches_and_replay(spark, small, scratch, run, whole):
     lines = feeds.question_lines(spark, small)
-    root = f"{scratch}/latest"
-    cuts = seq_cuts(lines, 3)
-    low = None
-    out = None
-    for cut in cuts:
+    low, out = None, None
+    for cut in seq_cuts(lines, 3):
         batch = lines.where(F.col("seq") <= cut) if low is None else lines.where((F.col("seq") > low) & (F.col("seq") <= cut))
-        out = report.run_question_latest(spark, batch, root)
+        out = run(spark, batch, f"{scratch}/t")
         if low is not None:
             # A replayed batch changes nothing.
-            again = report.run_question_latest(spark, batch, root)
+            again = run(spark, batch, f"{scratch}/t")
             assert same(again, out)
         low = cut
-    assert same(out, analysis.question_latest(spark, small))
+    assert same(out, whole(spark, small))
+
+
+def test_values_that_return_open_a_version_again(spark, scratch):
+    line = "q,2020-01-01,NA,NA,{},5,0,a"  # made up
+    lines = spark.createDataFrame([(i, line.format(s)) for i, s in enumerate((1, 1, 2, 1, 1, 3))], "seq long, value string")
+    lines = lines.withColumn("arrival_ts", F.timestamp_seconds("seq"))
+    for low in range(0, 6, 2):
+        out = report.run_question_versions(spark, lines.where(F.col("seq").between(low, low + 1)), scratch)
+    found = out.orderBy("version").select("version", "score", "first_seq", "lines", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 0, 2, 0, 2), (2, 2, 2, 1, 2, 3), (3, 1, 3, 2, 3, 5), (4, 3, 5, 1, 5, None)]
 
 
 def test_table_layout_files_hold_sorted_tag_ranges(spark, small, scratch):
