@@ -44,23 +44,23 @@ def tag_month_stats(tag_rows: DataFrame) -> DataFrame:
     return tag_rows.groupBy("tag", "creation_month").agg(*measure_columns())
 
 
-def format_report(stats: DataFrame) -> DataFrame:
-    """Project per-(tag, month) measures onto the nine report columns.
+def report_columns() -> list[Column]:
+    """The nine report columns from per-(tag, month) measures.
 
     Month label before year; closing time summed in milliseconds first and
     converted to whole days once, truncating toward zero.
     """
-    return stats.select(
-        "tag",
-        month_label("creation_month").alias("month"),
-        year_label("creation_month").alias("year"),
-        F.col("questions").cast("long").alias("questions"),
-        F.col("closed_questions").cast("long").alias("closed_questions"),
-        whole_days("total_time_closing_ms").alias("total_time_closing"),
-        F.col("total_score").cast("long").alias("total_score"),
-        F.col("unique_users").cast("long").alias("unique_users"),
-        F.col("answer_count").cast("long").alias("answer_count"),
-    ).select(*REPORT_COLUMNS)
+    counts = {c: F.col(c).cast("long").alias(c) for c in ("questions", "closed_questions", "total_score", "unique_users", "answer_count")}
+    own = {
+        "tag": F.col("tag"), "month": month_label("creation_month").alias("month"), "year": year_label("creation_month").alias("year"),
+        "total_time_closing": whole_days("total_time_closing_ms").alias("total_time_closing"),
+    }
+    return [(own | counts)[c] for c in REPORT_COLUMNS]
+
+
+def format_report(stats: DataFrame) -> DataFrame:
+    """Per-(tag, month) measures as report rows."""
+    return stats.select(*report_columns())
 
 
 def report_from_tag_rows(tag_rows: DataFrame) -> DataFrame:

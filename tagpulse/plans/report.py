@@ -70,7 +70,7 @@ def parsed_once(lines: DataFrame, quarantine_root: str, keep=("seq",)) -> Iterat
     ).write.partitionBy("rejected").parquet(folder)
     parsed = spark.read.schema(f"{_PARSED_SCHEMA}, " + ", ".join(f"{c} BIGINT" for c in keep)).parquet(folder)
     _quarantine(spark, quarantine_root).commit(parsed.where("rejected").select(*keep, "value", "reject_reason"))
-    yield tags.explode_tags(parsed.where("not rejected"), carry=())
+    yield tags.explode_tags(parsed.where("not rejected"), carry=("creation_date",))
     tables.remove_folder(spark, folder)
 
 

@@ -12,6 +12,7 @@ version is an ordinary Parquet folder that any Spark reader can open.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 from tagpulse.session import cut_lineage
 
 _COMMITS = "_commits"
+#: Versions, and parts that are named by their number alone.
+_DATA_FOLDER = re.compile(r"v\d{8}-[0-9a-f]{8}|[0-9a-f]{32}")
 #: A bucket with so many folders is written as one by the next change.
 MOST_PARTS = 20
 
@@ -157,6 +160,17 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self._read(self.folders().values())
 
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The rows of the buckets that ``batch`` has keys of."""
+        return self._read(self.folders()[b] for b in self._touched(batch))
+
+    def _touched(self, batch: DataFrame) -> list[str]:
+        state = self.versions.meta()
+        if not state:
+            return []
+        buckets = batch.select(F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"]))).distinct().collect()
+        return [str(b) for (b,) in buckets if str(b) in state["folders"]]
+
     def _read(self, buckets) -> DataFrame:
         paths = [folder for parts in buckets for folder in parts]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
@@ -176,10 +190,9 @@ class BucketedTable:
         state = self.versions.meta()
         folders, n = dict(state.get("folders", {})), state.get("buckets", self.buckets)
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(n)).alias("bucket")
-        touched = []
         if folders:
             batch = cut_lineage(batch)
-            touched = [str(b) for (b,) in batch.select(bucket).distinct().collect() if str(b) in folders]
+        touched = self._touched(batch)
         stored = self._read(folders[b] for b in touched)
         rows = change(stored, batch).select(*self.schema.fieldNames())
         full = [b for b in touched if keep and len(folders[b]) >= MOST_PARTS]
@@ -204,6 +217,28 @@ def _partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
     return [name.split("=", 1)[1] for name in names if name.startswith(f"{column}=")]
 
 
+def unneeded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Data folders below ``root`` that no newest commit there names.
+
+    They are left by replaced versions, merged parts and failed runs.  Readers that
+    began before the newest commit may still need the first two, so remove the
+    folders only once such readers are done, and while no job writes here.
+    """
+    fs, top = _hadoop_path(spark, root.rstrip("/"))
+    commits, data, todo = [], [], [top]
+    while todo:
+        children = [s.getPath() for s in fs.listStatus(todo.pop()) if s.isDirectory()]
+        for child in children:
+            if child.getName() == _COMMITS:
+                commits.append(max((s.getPath().toString() for s in fs.listStatus(child) if s.getPath().getName().endswith(".json")), default=None))
+            elif _DATA_FOLDER.fullmatch(child.getName()):
+                data.append(child)
+            elif not child.getName().startswith("_"):
+                todo.append(child)
+    named = "".join(_read_small_file(spark, path) for path in commits if path)
+    return sorted(path.toString() for path in data if path.getName() not in named)
+
+
 # -- table DDL and layout -----------------------------------------------------
 
 def _ddl_columns(schema: T.StructType) -> str:

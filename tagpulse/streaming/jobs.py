@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse import schemas
-from tagpulse.operators import measures, parse, tags
+from tagpulse.operators import parse, tags
 from tagpulse.plans import topic
 from tagpulse.plans.feed import STATS_CTE_SQL, TAG_MONTH_STATS_SQL, report_columns_sql
 from tagpulse.session import job_folder, prefer_rocksdb_state
 from tagpulse.sources import feeds, tables
-from tagpulse.streaming import months, panes, runner
+from tagpulse.streaming import live, months, panes, runner
 
 LINE_KEEP = ("seq", "arrival_ts")
 TOPIC_KEEP = ("partition", "offset", "arrival_ts")
@@ -51,10 +51,10 @@ def _topic_lines(spark, source_dir, max_files_per_trigger=None):
 # -- monthly totals on a stream ------------------------------------------------
 
 def run_month_totals(
-    rows: DataFrame, root: str, name: str, grace_days: int | None = 0, trigger: dict | None = None
+    rows: DataFrame, root: str, name: str, grace_days: int | None = 0, trigger: dict | None = None, report: bool = False
 ) -> tuple[DataFrame, runner.StreamRun]:
-    """Stream tag rows into monthly totals under ``root``; see :mod:`tagpulse.streaming.months`."""
-    totals = months.MonthTotals(rows.sparkSession, f"{root}/totals", grace_days)
+    """Stream tag rows into monthly totals or report rows under ``root``; see :mod:`tagpulse.streaming.months`."""
+    totals = months.MonthTotals(rows.sparkSession, f"{root}/totals", grace_days, report)
     wanted = rows.select("tag", "creation_month", "creation_date", *tags.TAG_ROW_MEASURES)
     writer = wanted.writeStream.option("checkpointLocation", f"{root}/_checkpoints/totals").foreachBatch(totals.add)
     run = runner.drain(name, writer, trigger)
@@ -87,14 +87,14 @@ def closed_months_grace(spark: SparkSession, source_dir: str, grace_days: int =
 # -- report streams with quarantine --------------------------------------------
 
 def run_month_report_stream(spark: SparkSession, lines: DataFrame, keep, root: str, name: str, grace_days: int = 0):
-    """Report rows of closed months, and the quarantine of rejected lines.  Each
-    has its own checkpoint."""
+    """The report table of closed months, and the quarantine of rejected lines.
+    Each has its own checkpoint."""
     rows, rejects = stream_tag_rows(lines, keep)
-    totals, report_run = run_month_totals(rows, root, f"{name}_report", grace_days)
+    released, report_run = run_month_totals(rows, root, f"{name}_report", grace_days, report=True)
     quarantine = runner.to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
     runs = [report_run, runner.drain(f"{name}_quarantine", quarantine)]
     runner.write_metrics(spark, f"{root}/_metrics/run-{_stamp()}", runs)
-    return measures.format_report(totals), runs
+    return released, runs
 
 
 def _stamp() -> str:
@@ -136,6 +136,32 @@ def running_tag_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_running_totals(spark, _file_lines(spark, source_dir), root)
 
 
+# -- history and topic in one report ---------------------------------------------
+
+def run_live_report(
+    spark: SparkSession, archive: DataFrame, lines: DataFrame, messages: DataFrame, root: str, trigger: dict | None = None
+) -> DataFrame:
+    """Keep one report over typed questions, feed lines and a stream of topic messages.
+
+    The first two are loaded once, before the first micro-batch.  With a
+    processing-time ``trigger`` the job goes on until it is stopped.
+    """
+    report = live.LiveReport(spark, root)
+    report.load(archive, lines)
+    _, rejects = stream_tag_rows(feeds.topic_lines(messages), TOPIC_KEEP)
+    quarantine = runner.to_parquet(rejects, f"{root}/quarantine/topic", f"{root}/_checkpoints/quarantine")
+    writer = messages.writeStream.option("checkpointLocation", f"{root}/_checkpoints/report").foreachBatch(report.add)
+    runner.drain_all({"live_report": writer, "live_report_quarantine": quarantine}, trigger)
+    return report.read()
+
+
+def live_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One report over all history and the topic, brought up to date with each micro-batch."""
+    messages = feeds.stream_topic_messages(spark, source_dir, name_glob="topic_messages*.parquet")
+    archive, lines = feeds.question_archive(spark, source_dir), feeds.question_lines(spark, source_dir)
+    return run_live_report(spark, archive, lines, messages, job_folder(spark, "live_report"))
+
+
 # -- appending report rows -------------------------------------------------------
 
 def run_table_sink(spark: SparkSession, report_rows: DataFrame, name: str, location: str, checkpoint: str) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
 from tagpulse.plans import feed, topic
 from tagpulse.plans import panes as batch_panes
-from tagpulse.sources import feeds
-from tagpulse.streaming import jobs, months, panes
+from tagpulse.sources import feeds, tables
+from tagpulse.streaming import jobs, live, months, panes
 
 PARTS = 4
 
@@ -232,3 +233,49 @@ def test_the_clock_releases_the_pane_of_a_quiet_key(spark, scratch):
     assert totals.read(dt.datetime(2024, 3, 1, 1, 59, tzinfo=dt.timezone.utc)).count() == 0
     row = totals.read(dt.datetime(2024, 3, 1, 2, 0, tzinfo=dt.timezone.utc)).first()
     assert (row["pane"], row["fired"], row["questions"]) == (0, False, 1)
+
+
+def test_live_report_counts_messages_once_however_cut_and_resumed(spark, small, scratch):
+    folder, root = f"{scratch}/topic", f"{scratch}/live"
+    paths = split_table(small, "topic_messages", folder, 3, "offset")
+    # The last file leaves a gap and brings messages of the first one again.
+    pq.write_table(pa.concat_tables([pq.read_table(paths[0]).slice(0, 40), pq.read_table(paths[2]).slice(5)]), paths[2])
+    os.utime(paths[2], (time.time(), time.time()))
+    os.rename(paths[2], f"{paths[2]}.held")
+    archive, lines = feeds.question_archive(spark, small), feeds.question_lines(spark, small)
+
+    def run():
+        messages = feeds.stream_topic_messages(spark, folder, "topic_messages-*.parquet", max_files_per_trigger=1)
+        return jobs.run_live_report(spark, archive, lines, messages, root)
+
+    run()
+    os.rename(f"{paths[2]}.held", paths[2])
+    got = run()
+    once = spark.read.parquet(f"{folder}/topic_messages-*.parquet").dropDuplicates(["topic", "partition", "offset"])
+    columns = ["tag", "creation_month", *tags.TAG_ROW_MEASURES]
+    rows = tags.explode_tags(archive, carry=()).select(*columns)
+    for raw, keep in ((lines, ("seq",)), (feeds.topic_lines(once), ("offset",))):
+        rows = rows.unionByName(tags.explode_tags(parse.parse_questions(raw, keep), carry=()).select(*columns))
+    assert same(got, measures.report_from_tag_rows(rows))
+    assert same(run(), got)
+
+
+def test_seen_offsets_are_ranges(spark, scratch):
+    seen = live.SeenOffsets(spark, scratch, buckets=2)
+    batch = lambda *offsets: spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    for offsets in ((5, 6, 7), (9, 7), (8, 8), (live.BLOCK + 1, 3), (6,)):
+        seen.add(batch(*offsets))
+    ranges = {r["block"]: [tuple(x) for x in r["ranges"]] for r in seen.table.read().collect()}
+    assert ranges == {0: [(3, 3), (5, 9)], 1: [(live.BLOCK + 1,) * 2]}
+    assert [r["offset"] for r in seen.new(batch(3, 4, 4, 5, 9, 10)).orderBy("offset").collect()] == [4, 10]
+
+
+def test_closed_months_need_their_folders(spark, cut_feed, scratch):
+    got, _ = jobs.run_closed_months(spark, file_lines(spark, cut_feed), f"{scratch}/out")
+    before = got.collect()
+    unneeded = tables.unneeded_folders(spark, f"{scratch}/out")
+    assert unneeded
+    for folder in unneeded:
+        tables.remove_folder(spark, folder)
+    assert sorted(map(tuple, months.MonthTotals(spark, f"{scratch}/out/totals").read().collect())) == sorted(map(tuple, before))
+    assert tables.unneeded_folders(spark, f"{scratch}/out") == []
