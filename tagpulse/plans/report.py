@@ -136,6 +136,19 @@ def table_insert_unique(spark: SparkSession, source_dir: str, key=tuple(schemas.
     return target.add(feeds.report_history(spark, source_dir), lambda stored, batch: tables.rows_not_stored(stored, batch, key))
 
 
+def table_create(spark: SparkSession, source_dir: str, columns: T.StructType = schemas.REPORT) -> DataFrame:
+    """Create a table from a list of columns, fill it, and create it again, which
+    changes nothing; returns its columns in order, with the rows that it holds."""
+    name, location = f"report_{uuid.uuid4().hex[:8]}", f"{job_folder(spark, 'table_create')}/report"
+    tables.create_table(spark, name, columns, location)
+    feeds.report_history(spark, source_dir).select(*columns.fieldNames()).write.insertInto(name)
+    tables.create_table(spark, name, columns, location)
+    found = [(i, f.name, f.dataType.simpleString().upper()) for i, f in enumerate(spark.table(name).schema, 1)]
+    rows = spark.table(name).agg(F.count(F.lit(1)).alias("table_rows"))
+    listed = F.inline(F.array(*[F.struct(*map(F.lit, f)) for f in found])).alias("position", "column_name", "column_type")
+    return rows.select(listed, "table_rows")
+
+
 def table_layout(spark: SparkSession, source_dir: str, buckets: int = 4) -> DataFrame:
     """Write the stored report rows to a catalog table hash-bucketed by tag,
     each file one sorted range of tags; returns the table read back."""
@@ -413,6 +426,8 @@ SELECT g.id, g.version, q.arrival_ts AS valid_from, lead(q.arrival_ts) OVER (PAR
 FROM g JOIN questions q ON q.seq = g.first_seq"""
 
 TABLE_INSERT_UNIQUE_SQL = "SELECT DISTINCT * FROM report_history"
+TABLE_CREATE_SQL = f"""SELECT c.*, (SELECT count(*) FROM report_history) AS table_rows FROM (VALUES
+{", ".join(f"({i}, '{f.name}', '{f.dataType.simpleString().upper()}')" for i, f in enumerate(schemas.REPORT, 1))}) c"""
 TABLE_LAYOUT_SQL = "SELECT * FROM report_history"
 
 REPORT_RECONCILE_SQL = f"""WITH {_REPORT_CTE_SQL},
