@@ -1,5 +1,9 @@
 """Main text of hand-made pages."""
 
+import time
+
+import pytest
+
 from tagpulse.llm import html_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -40,5 +44,31 @@ def test_an_article_keeps_its_introduction_sections_list_and_table():
     assert html_text.main_text('<body><div class="post"><p>First</p><div class="text"><p>Second</p></div></div></body>', path) == "First\nSecond"
 
 
+MANY = "word " * 300
+
+
+@pytest.mark.parametrize("page, want", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>{}</p></article>', ["Title", MANY]),
+    ('<form id="aspnetForm"><nav>Menu</nav><div><h1>Title</h1><p>{}</p></div></form>', ["Title", MANY]),
+    ('<div class="lead"><p>Introduction</p></div><div class="body"><p>{}</p></div>', ["Introduction", MANY]),
+    ('<article><p>{}</p><section id="related-work"><p>A</p></section><section id="market-share"><p>B</p></section></article>', [MANY, "A", "B"]),
+    ('<article><p>{}</p><section id="comments"><p>No</p></section><div class="share">No</div></article><div class="ad">No</div>', [MANY]),
+    ('<div class="site-header">No</div><div class="post"><p>{}</p></div><div class="post-comments">No</div><form><p>Mail</p></form>', [MANY]),
+])
+def test_nothing_of_the_article_is_lost_and_nothing_else_stays(page, want):
+    page = f"<html><body>{page.format(MANY)}</body></html>"
+    assert html_text.main_text(page, html_text.best_path(page)) == "\n".join(x.strip() for x in want)
+
+
+@pytest.mark.parametrize("piece", [
+    "x <b ", "<div><p>x</p>", "<div>", "</section><div>", '<b "><b" ', "<b \"<b '\" ' x", "<!", "<script", "<div class=a></p>", "<a href='", "&#", "<ul><li>x",
+])
+def test_broken_pages_take_time_in_proportion(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.perf_counter()
+    html_text.main_text(page, html_text.best_path(page))
+    assert time.perf_counter() - start < 10
+
+
 def test_no_pages(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
