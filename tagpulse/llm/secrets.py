@@ -11,6 +11,7 @@ by Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _parser
@@ -47,6 +48,8 @@ TOKEN_RULES = (
 RULES = BASE_RULES + TOKEN_RULES
 
 _MOST_ALTERNATIVES = 64
+#: Texts are redacted in pieces of so many characters, as finding a place in a string means counting up to it.
+PIECE = 1024
 
 
 def trigram_query(regex: str) -> list[set[str]]:
@@ -98,25 +101,44 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text")
     return met.where("n = size").groupBy("digest").agg(F.collect_set("kind").alias("kinds"))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """An array in which each entry is joined with all before it.
+
+    Each step joins entries twice as far apart as the last one, so an array of n
+    entries takes log n steps over it.
+    """
+
+    def all_before(own: Column) -> Column:
+        steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(own))
+        wider = lambda done, step: F.transform(done, lambda x, i: F.when(i < step, x).otherwise(join(x, F.get(done, i - step))))
+        return F.aggregate(steps, own, wider)
+
+    return let(values, all_before)
+
+
 def spans(text: Column, rule: Rule) -> Column:
-    """Start, end (exclusive, in code points) and kind of each match of a rule, from the left.
+    """Start, end (exclusive, in code points) and whether it is a secret, of each match of a rule, from the left.
 
     Splitting a text at the matches gives what lies between them, and so where they are.
     """
     pattern = F.lit(rule.regex)
     match = F.regexp_extract_all(text, pattern, F.lit(0))
-    value = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else match
-    between = F.split(text, rule.regex, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,ok:boolean>>").alias("found"))
+    value = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else F.array().cast("array<string>")
+    each = F.arrays_zip(F.split(text, rule.regex, -1).alias("between"), match.alias("match"), value.alias("value"))
 
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.length(x["between"])
-        end = begin + F.length(x["match"])
-        one = F.struct(begin.alias("start"), end.alias("end"), (F.length(x["value"]) >= rule.least).alias("ok"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(one)).alias("found"))
+    def placed(each: Column) -> Column:
+        ends = running(F.transform(each, lambda x: F.length(x["between"]) + F.length(x["match"])), lambda x, before: x + before)
+        secret = lambda x: F.length(x["value"] if rule.group else x["match"]) >= rule.least
+        one = lambda end, x: F.struct((end - F.length(x["match"])).alias("start"), end.alias("end"), secret(x).alias("ok"))
+        # What follows the last match has none, and so no end.
+        return F.filter(let(ends, lambda ends: F.zip_with(ends, each, one)), lambda x: x["ok"])
 
-    each = F.arrays_zip(match.alias("match"), value.alias("value"), F.slice(between, F.lit(1), F.size(match)).alias("between"))
-    return F.aggregate(each, start, step, lambda done: F.filter(done["found"], lambda x: x["ok"]))
+    return let(each, placed)
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", name: str = "secrets") -> DataFrame:
@@ -151,15 +173,32 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "te
     """``docs`` with each secret replaced by ``mark``; secrets that overlap become one mark."""
     text, secrets = F.col(text_col), unused(docs, "secrets")
 
-    def step(done: Column, x: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        joined = F.when(x["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], between, F.lit(mark)))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), joined.alias("out"))
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, put together from the few pieces that hold it."""
+        first = F.floor(start / PIECE).cast("int")
+
+        def part(piece: Column, i: Column) -> Column:
+            low = F.greatest(start - (first + i) * PIECE, F.lit(0))
+            return F.substring(piece, low + 1, end - (first + i) * PIECE - low)
+
+        count = F.floor(end / PIECE).cast("int") - first + 1
+        return F.when(end > start, F.array_join(F.transform(F.slice(pieces, first + 1, count), part), "")).otherwise(F.lit(""))
+
+    def clean(pieces: Column) -> Column:
+        reached = running(F.transform(secrets, lambda x: x["end"]), F.greatest)
+
+        def parts(reached: Column) -> Column:
+            def before(x: Column, i: Column) -> Column:
+                done = F.when(i == 0, F.lit(0)).otherwise(F.get(reached, i - 1))
+                return F.when(x["start"] < done, F.lit("")).otherwise(F.concat(between(pieces, done, x["start"]), F.lit(mark)))
+
+            return F.concat(F.transform(secrets, before), F.array(between(pieces, F.element_at(reached, -1), F.length(text))))
+
+        return F.array_join(let(reached, parts), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(secrets, start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
+    whole = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), clean)
     out = scan(docs, rules, text_col, secrets)
-    return out.withColumn(text_col, F.when(F.size(secrets) > 0, clean).otherwise(text)).select(*docs.columns)
+    return out.withColumn(text_col, F.when(F.size(secrets) > 0, whole).otherwise(text)).select(*docs.columns)
 
 
 def digest(found: Column, kinds: tuple[str, ...] | None = None) -> Column:
