@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagpulse.llm import text
-from tagpulse.llm.spark import find_package, map_batches
+from tagpulse.llm.spark import find_package, map_batches, unused
 from tagpulse.session import cut_lineage
 
 CAPACITY = 2048
@@ -42,7 +42,9 @@ class WordIds:
 
     Such a tokenizer never joins what white space parts, nor an ASCII letter and
     an ASCII sign other than an apostrophe.  So texts are cut there, and each
-    distinct part is put through the tokenizer once.
+    distinct part is put through the tokenizer once.  Only added tokens, such as
+    one for the end of a text, reach over these places: texts that hold the name
+    of one go through the tokenizer whole.
     """
 
     _sign = ~text.LETTER & (np.arange(256) != ord("'"))
@@ -51,7 +53,7 @@ class WordIds:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self, words: int = 0) -> None:
@@ -73,6 +75,28 @@ class WordIds:
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each row's begin and end."""
+        ids, at = self._by_parts(data, bounds)
+        whole = self._with_added_tokens(data, bounds)
+        if not whole:
+            return ids, at
+        rows = np.split(ids, at[1:-1])
+        for i in whole:
+            value = data[bounds[i] : bounds[i + 1]].tobytes().decode("utf-8", "replace")
+            rows[i] = np.array(self.tokenizer.encode(value, add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(rows), np.concatenate(([0], np.cumsum([len(r) for r in rows])))
+
+    def _with_added_tokens(self, data: np.ndarray, bounds: np.ndarray) -> list[int]:
+        """The rows that hold the name of an added token, in upper or lower case."""
+        low, found = text.LOWER[data].tobytes(), set()
+        for name in self.added:
+            at = low.find(name)
+            while at >= 0:
+                row = int(np.searchsorted(bounds, at, "right")) - 1
+                found.add(row)
+                at = low.find(name, max(at + 1, int(bounds[row + 1]) - len(name) + 1))
+        return sorted(found)
+
+    def _by_parts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = len(bounds) - 1
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(n + 1, np.int64)
@@ -83,7 +107,7 @@ class WordIds:
             new, first = np.unique(h[place < 0], return_index=True)
             if len(self.starts) + len(new) > len(self.keys) // 2:
                 self._forget(len(np.unique(h)))
-                return self(data, bounds)
+                return self._by_parts(data, bounds)
             first = np.flatnonzero(place < 0)[first]
             whole = data.tobytes()
             words = [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
@@ -200,24 +224,25 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_P
     All rows and other columns stay.  An empty table gives no rows.
     """
     find_package(parts.sparkSession)
-    parts = cut_lineage(parts)
-    names = parts.columns
+    # Pieces are dealt by a number of their own, so that equal rows go to different groups.
+    names, row = parts.columns, unused(parts, "row")
+    parts = cut_lineage(parts.withColumn(row, F.monotonically_increasing_id()))
     left = parts.where(F.col("length") < capacity)
     whole = parts.where(F.col("length") >= capacity)
     done = [whole.select(*names, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
     count, step = left.count(), 0
     while count:
         groups = -(-count // group_pieces)
-        dealt = left.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(step), *names), F.lit(groups)))
+        dealt = left.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(step), row), F.lit(groups)))
         packed = cut_lineage(dealt.groupBy("sequence_id").applyInArrow(_pack_group(step, capacity), _schema(parts)))
         if groups == 1:
-            done.append(packed.drop("open"))
+            done.append(packed.drop("open", row))
             break
-        done.append(packed.where("not open").drop("open"))
-        left, before = packed.where("open").select(*names), count
+        done.append(packed.where("not open").drop("open", row))
+        left, before = packed.where("open").select(*names, row), count
         count, step = left.count(), step + 1
         if count > before // 2:  # hardly anything fits together: leave it as it lies
-            done.append(packed.where("open").drop("open"))
+            done.append(packed.where("open").drop("open", row))
             break
     out = done[0]
     for more in done[1:]:

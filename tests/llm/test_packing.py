@@ -15,13 +15,11 @@ from tagpulse.llm import packing, text
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(packing.default_tokenizer())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(packing.default_tokenizer())
 
 
 def test_ids_of_cut_texts_equal_those_of_whole_texts(tokenizer, odd_texts):
-    signs = list("abcXYZ019 '\"!?.,-_\n\t\r\x0b\x0c<|>") + ["'s", "'ll", "é", "e\u0301", "ß", "漢", "\u00a0", "\u0085", "\u3000", "😀", "İ", "Σ", "ǅ", "½", "٣", "\u200d", "<|endoftext|>"]
+    signs = list("abcXYZ019 '\"!?.,-_\n\t\r\x0b\x0c<|>") + ["'s", "'ll", "é", "e\u0301", "ß", "漢", "\u00a0", "\u0085", "\u3000", "😀", "İ", "Σ", "ǅ", "½", "٣", "\u200d", "<|endoftext|>", "<|", "<|ENDoftext|>"]
     draw = random.Random(5)
     texts = [t for t in odd_texts if t is not None] + ["".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(4000)]
     ids, bounds = packing.WordIds(packing.default_tokenizer())(*text.texts(pa.array(texts)))
@@ -96,6 +94,16 @@ def test_many_groups_lose_nothing_and_an_empty_table_gives_no_rows(spark, docume
     assert packing.layout(documents([])).count() == 0
 
 
+def test_equal_rows_fill_several_groups(spark, monkeypatch):
+    parts = spark.range(6000).selectExpr("cast(null as long) as id", "3L as length")
+    rows = packing.pack(parts, 100, group_pieces=1000).collect()
+    assert len(rows) == 6000 == len({(r.sequence_id, r.offset) for r in rows})
+    numbers = {}
+    for r in rows:
+        numbers[r.sequence_id >> 24] = numbers.get(r.sequence_id >> 24, 0) + 1
+    assert len(numbers) > 1 and max(numbers.values()) < 2000
+
+
 def test_sequences_join_their_pieces_in_order(documents):
     packed = packing.pack(packing.pieces(documents(["one two", None, "three"])))
     (row,) = packing.sequences(packed).collect()
