@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from tagpulse.llm import text
 from tagpulse.llm.spark import map_batches
 
-#: The largest share of characters that may lie in word sequences of each length seen before.
-NGRAM_LIMITS = {5: 0.30, 8: 0.27, 10: 0.25}
-LINE_LIMIT = 0.30
+#: The largest share of characters that may lie in word sequences of each length seen before, and in repeated lines:
+#: the limits published for the MassiveText corpus (Rae et al., 2021, table A1).
+NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+LINE_LIMIT = 0.20
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"

@@ -39,3 +39,10 @@ def test_measures_equal_a_plain_version(documents, odd_texts):
         assert not (r.kept and r.base_failed)
     assert rows[len(texts)].kept and not rows[len(texts) - 1].kept
     assert repetition.repetition(documents([])).count() == 0
+
+
+def test_a_repeated_passage_alone_rejects_a_text(documents):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words + words[50:50 + n]) for n in (30, 70)]
+    rows = repetition.repetition(documents(texts)).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, True), (False, False)]
