@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -64,3 +64,15 @@ def blocks_for(df: DataFrame, order_col: str, target_rows_per_block: int = 2_000
     cuts = df.agg(F.percentile_approx(order_col, probs, 4 * k).alias("q")).first()["q"] or []
     inner = sorted({float(c) for c in cuts})
     return Blocks((float("-inf"), *inner, float("inf")))
+
+
+def newest_before(df: DataFrame, value: str, order_col: str, blocks: Blocks, out: str, start: str | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` of all rows before each, or ``start`` if that is larger; null if there is none."""
+    rows = blocks.assign(df, order_col, "_block")
+    before = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in_block", F.max(value).over(before))
+    # One row per block, ordered along the feed.
+    largest = rows.groupBy("_block").agg(F.max(value).alias("_largest"))
+    earlier = F.max("_largest").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    joined = rows.join(largest.select("_block", earlier.alias("_blocks_before")), "_block")
+    return joined.withColumn(out, F.greatest("_in_block", "_blocks_before", F.lit(start).cast("string"))).drop("_block", "_in_block", "_blocks_before")

@@ -179,14 +179,16 @@ class BucketedTable:
         """Give the buckets that ``batch`` touches the rows ``change(stored, batch)``; returns the table."""
         return self._commit(batch, change, keep=False)
 
-    def add(self, batch: DataFrame, choose) -> DataFrame:
+    def add(self, batch: DataFrame, choose, meta: dict | None = None) -> DataFrame:
         """Store the rows ``choose(stored, batch)`` beside those of the buckets that ``batch`` touches.
 
+        ``meta`` is committed together with them.
+
         Stored files stay, until a bucket has MOST_PARTS folders and is written as one.
         """
-        return self._commit(batch, choose, keep=True)
+        return self._commit(batch, choose, keep=True, meta=meta)
 
-    def _commit(self, batch: DataFrame, change, keep: bool) -> DataFrame:
+    def _commit(self, batch: DataFrame, change, keep: bool, meta: dict | None = None) -> DataFrame:
         state = self.versions.meta()
         folders, n = dict(state.get("folders", {})), state.get("buckets", self.buckets)
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(n)).alias("bucket")
@@ -204,7 +206,7 @@ class BucketedTable:
                 del folders[b]
             for b in _partitions(self.spark, data, "bucket"):
                 folders[b] = [*folders.get(b, []), f"{data}/bucket={b}"]
-            return {"buckets": n, "folders": folders}
+            return {"buckets": n, "folders": folders, **(meta or {})}
 
         self.versions.write(rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), record, ["bucket"])
         return self.read()

@@ -22,7 +22,7 @@ from tagpulse.plans import topic
 from tagpulse.plans.feed import STATS_CTE_SQL, TAG_MONTH_STATS_SQL, report_columns_sql
 from tagpulse.session import job_folder, prefer_rocksdb_state
 from tagpulse.sources import feeds, tables
-from tagpulse.streaming import live, months, panes, runner
+from tagpulse.streaming import corrections, live, months, panes, runner
 
 LINE_KEEP = ("seq", "arrival_ts")
 TOPIC_KEEP = ("partition", "offset", "arrival_ts")
@@ -136,6 +136,26 @@ def running_tag_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_running_totals(spark, _file_lines(spark, source_dir), root)
 
 
+# -- months that stay right -------------------------------------------------------
+
+def run_month_corrections(lines: DataFrame, root: str, trigger: dict | None = None) -> corrections.MonthCorrections:
+    """Stream raw lines in seq order into released months and the log of their corrections."""
+    spark = lines.sparkSession
+    found = corrections.MonthCorrections(spark, f"{root}/rows")
+    writer = lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/rows").foreachBatch(found.add)
+    runner.drain("month_corrections", writer, trigger)
+    tables.VersionedTable(spark, f"{root}/released").write(found.released())
+    tables.VersionedTable(spark, f"{root}/log").write(found.log())
+    return found
+
+
+def month_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late questions changed the months that had been released before them."""
+    root = job_folder(spark, "month_corrections")
+    run_month_corrections(_file_lines(spark, source_dir), root)
+    return tables.VersionedTable(spark, f"{root}/log").read()
+
+
 # -- history and topic in one report ---------------------------------------------
 
 def run_live_report(

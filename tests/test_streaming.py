@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schemas
 from tagpulse.operators import measures, parse, tags
-from tagpulse.plans import feed, topic
+from tagpulse.plans import feed, quality, topic
 from tagpulse.plans import panes as batch_panes
 from tagpulse.sources import feeds, tables
 from tagpulse.streaming import jobs, live, months, panes
@@ -279,3 +279,31 @@ def test_closed_months_need_their_folders(spark, cut_feed, scratch):
         tables.remove_folder(spark, folder)
     assert sorted(map(tuple, months.MonthTotals(spark, f"{scratch}/out/totals").read().collect())) == sorted(map(tuple, before))
     assert tables.unneeded_folders(spark, f"{scratch}/out") == []
+
+
+def test_corrections_follow_from_late_rows_however_cut(spark, cut_feed, small, scratch):
+    cut = jobs.run_month_corrections(file_lines(spark, cut_feed), f"{scratch}/cut")
+    log = sorted(tuple(r) for r in cut.log().collect())
+    assert log == sorted(tuple(r) for r in jobs.month_corrections(spark, small).collect())
+
+    late = {r.seq for r in quality.late_rows(spark, small).collect()}
+    groups, late_hours = {}, {}
+    for r in feed.tag_rows(spark, small).collect():
+        hour = r.arrival_ts.replace(minute=0, second=0, microsecond=0) if r.seq in late else None
+        groups.setdefault((r.tag, r.creation_month), []).append((hour, r))
+        if hour:
+            late_hours.setdefault((r.tag, r.creation_month), set()).add(hour)
+
+    def measured(rows):
+        return (len(rows), sum(r.closed for r in rows), sum(r.time_to_close_ms for r in rows), sum(r.score for r in rows),
+                len({r.user_id for r in rows}), sum(r.answer_count for r in rows))
+
+    want = []
+    for key, hours in late_hours.items():
+        for hour in hours:
+            old = measured([r for h, r in groups[key] if h is None or h < hour])
+            want.append((*key, hour, *old, *measured([r for h, r in groups[key] if h is None or h <= hour])))
+    assert log == sorted(want) and want
+    stats = feed.tag_month_stats(spark, small)
+    newest = stats.agg(F.max("creation_month")).first()[0]
+    assert same(cut.released(), stats.where(F.col("creation_month") != newest))
