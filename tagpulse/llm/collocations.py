@@ -32,7 +32,7 @@ SCALE = 1_000_000
 UNKNOWN = "und"
 
 #: A task counts about so much text at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 #: Words of at least this share of a sample have their stripes cut into PARTS; it decides nothing else.
 COMMON_SHARE = 0.001
 SAMPLE_DOCS = 10_000
