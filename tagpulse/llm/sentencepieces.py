@@ -54,12 +54,14 @@ class Encoder:
         # Where no piece reaches from a word into the next one, words are encoded one by one.
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
-        # Read backwards, all pieces that end at a place are those that begin there.
+        # Read backwards, all pieces that end at a place are those that begin there.  Single characters need no search.
         self.endings = ahocorasick.Automaton()
         for piece, i in self.ids.items():
-            self.endings.add_word(piece[::-1], i)
+            if len(piece) > 1:
+                self.endings.add_word(piece[::-1], i)
         self.endings.make_automaton()
-        self.shorter = {i: self._shorter(piece) for piece, i in self.ids.items()}
+        self.sizes = [len(self.pieces.get(i, "")) for i in every]
+        self.shorter = {i: shorter for piece, i in self.ids.items() if (shorter := self._shorter(piece)) is not None}
         self.known: dict[str, tuple[int, ...]] = {}
         self.fitting: dict[tuple[int | None, int], bool] = {}
 
@@ -93,46 +95,56 @@ class Encoder:
         return tuple(out + self._known_characters(word[start:]))
 
     def _known_characters(self, word: str) -> list[int]:
-        longest: list[int | None] = [None] * (len(word) + 1)
+        if word in self.ids and self._fits(None, self.ids[word]):
+            return [self.ids[word]]
+        size, shorter, fitting, last = self.sizes, self.shorter, self.fitting, len(word) - 1
+        longest = [*map(self.ids.__getitem__, word), None]
         for end, piece in self.endings.iter(word[::-1]):
-            at = len(word) - 1 - end
-            if longest[at] is None or len(self.pieces[piece]) > len(self.pieces[longest[at]]):
-                longest[at] = piece
+            if size[piece] > size[longest[last - end]]:
+                longest[last - end] = piece
         failed = bytearray(len(word) // 8 + 1)  # a bit for each place
         out: list[int] = []
-        at, piece = 0, longest[0]
-        while at < len(word):
-            end = at + len(self.pieces[piece])
-            if not failed[end >> 3] >> (end & 7) & 1 and self._fits(out[-1] if out else None, piece):
+        at, piece, before = 0, longest[0], None
+        while at <= last:
+            end = at + size[piece]
+            fits = not failed[end >> 3] >> (end & 7) & 1
+            if fits:
+                fits = fitting.get((before, piece))
+                if fits is None:
+                    fits = self._fits(before, piece)
+            if fits:
                 out.append(piece)
-                at, piece = end, longest[end]
-            elif self.shorter[piece] is not None:
-                piece = self.shorter[piece]
+                at, before, piece = end, piece, longest[end]
+            elif piece in shorter:
+                piece = shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = out.pop()
-                at -= len(self.pieces[piece])
+                before = out[-1] if out else None
+                at -= size[piece]
         return out
 
     def _fits(self, left: int | None, right: int) -> bool:
         """Whether merging the text of both pieces gives these two again."""
-        key = (left, right)
-        if key not in self.fitting:
-            if len(self.fitting) >= CACHE:
-                self.fitting.clear()
-            both = [self.pieces[i] for i in key if i is not None]
-            self.fitting[key] = self.merge("".join(both)) == both
-        return self.fitting[key]
+        both = [self.pieces[i] for i in (left, right) if i is not None]
+        if len(self.fitting) >= CACHE:
+            self.fitting.clear()
+        found = self.fitting[left, right] = self.merge("".join(both)) == both
+        return found
 
     def merge(self, word: str) -> list[str]:
         """``word`` by plain merging: the neighbours of the best score first, of equal ones the leftmost."""
-        parts = list(word)
-        while True:
-            joined = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joined:
-                return parts
-            _, i = min(joined)
+        parts, score, none = list(word), self.scores.get, float("-inf")
+        joined = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > none:
+            i = joined.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i < len(joined):
+                joined[i] = score(parts[i] + parts[i + 1], none)
+            if i:
+                joined[i - 1] = score(parts[i - 1] + parts[i], none)
+        return parts
 
 
 _encoders: dict[str, Encoder] = {}
