@@ -96,3 +96,13 @@ stats AS (SELECT tag, creation_month, {TAG_MONTH_MEASURES_SQL} FROM tag_rows GRO
 SELECT tag, {MONTH_NAMES_SQL} AS month, substr(creation_month, 1, 4) AS year,
        questions, closed_questions, (total_time_closing_ms // 86400000)::BIGINT AS total_time_closing,
        total_score, unique_users, answer_count FROM stats"""
+
+MONTH_KEY_SQL = "SELECT id, creation_date, strftime(creation_date, '%Y%m') AS creation_month FROM question_archive"
+
+MONTH_LABEL_SQL = f"""SELECT creation_month, substr(creation_month, 1, 4) AS year, {MONTH_NAMES_SQL} AS month
+FROM (SELECT DISTINCT strftime(creation_date, '%Y%m') AS creation_month FROM question_archive)"""
+
+CLOSE_DURATION_SQL = """SELECT id, closed_date IS NOT NULL AS closed,
+  coalesce(epoch_ms(closed_date) - epoch_ms(creation_date), 0)::BIGINT AS time_to_close_ms FROM question_archive"""
+
+WHOLE_DAYS_SQL = f"""SELECT id, time_to_close_ms, trunc(time_to_close_ms / 86400000)::BIGINT AS days FROM ({CLOSE_DURATION_SQL}) WHERE closed"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import ordered, panes
 from tagpulse.plans import feed, topic
+from tagpulse.plans.feed import CLASSIFIED_LINES_SQL, MONTH_NAMES_SQL, TAG_MONTH_MEASURES_SQL
 from tagpulse.sources import feeds
 
 PANE_MEASURES = [
@@ -84,3 +85,33 @@ def partition_panes(spark: SparkSession, source_dir: str, messages_per_block: in
         "partition", "tag_initial", "window_start", "pane", "fired", "tag", "creation_month",
         *PANE_MEASURES,
     )
+
+
+# -- expected results as DuckDB SQL, used by the tests ----------------------
+
+ARRIVAL_WINDOWS_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT seq, tag_pos, date_trunc('hour', arrival_ts) AS window_start, date_trunc('hour', arrival_ts) + INTERVAL 1 HOUR AS window_end FROM tag_rows"""
+
+
+def panes_cte_sql(key: str) -> str:
+    """All panes of the feed keyed by ``key``, as the relation ``panes``."""
+    return f"""{CLASSIFIED_LINES_SQL},
+flagged AS (SELECT *, date_trunc('hour', arrival_ts) AS window_start,
+  coalesce(lag(creation_month) OVER (PARTITION BY {key} ORDER BY seq, tag_pos) <> creation_month, false)::BIGINT AS flag FROM tag_rows),
+placed AS (SELECT *, sum(flag) OVER (PARTITION BY {key}, window_start) AS flags,
+  (sum(flag) OVER (PARTITION BY {key}, window_start ORDER BY seq, tag_pos) - flag)::BIGINT AS pane FROM flagged),
+grouped AS (SELECT {key}, window_start, pane, pane < flags AS fired, {"" if key == "tag" else "tag, "}creation_month, {TAG_MONTH_MEASURES_SQL}
+  FROM placed GROUP BY ALL),
+panes AS (SELECT * EXCLUDE (total_time_closing_ms), (total_time_closing_ms // 86400000)::BIGINT AS total_time_closing FROM grouped)"""
+
+
+_MEASURES_SQL = ", ".join(PANE_MEASURES)
+_BY_INITIAL_SQL = f"SELECT tag_initial, window_start, pane, fired, tag, creation_month, {_MEASURES_SQL} FROM panes"
+
+MONTH_CHANGE_PANES_SQL = f"WITH {panes_cte_sql('tag_initial')} {_BY_INITIAL_SQL} WHERE fired"
+WINDOW_EXPIRY_SQL = f"WITH {panes_cte_sql('tag_initial')} {_BY_INITIAL_SQL} WHERE NOT fired"
+PANES_BY_TAG_SQL = f"WITH {panes_cte_sql('tag')} SELECT tag, window_start, pane, fired, creation_month, {_MEASURES_SQL} FROM panes"
+
+TAG_MONTH_PANE_STREAM_SQL = f"""WITH {panes_cte_sql('tag_initial')}
+SELECT tag_initial, window_start, pane, fired, tag, {MONTH_NAMES_SQL} AS month, substr(creation_month, 1, 4) AS year, {_MEASURES_SQL}
+FROM panes p WHERE fired OR window_start < (SELECT max(window_start) FROM panes q WHERE q.tag_initial = p.tag_initial)"""

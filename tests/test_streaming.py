@@ -307,3 +307,19 @@ def test_corrections_follow_from_late_rows_however_cut(spark, cut_feed, small, s
     stats = feed.tag_month_stats(spark, small)
     newest = stats.agg(F.max("creation_month")).first()[0]
     assert same(cut.released(), stats.where(F.col("creation_month") != newest))
+
+
+def test_topic_report_streams_equal_the_batch_report_of_closed_months(spark, small):
+    rows = tags.explode_tags(parse.parse_questions(feeds.topic_lines(feeds.topic_messages(spark, small)), ("offset",)), carry=("creation_date",))
+    stats = measures.tag_month_stats(rows)
+    newest, last = rows.agg(F.max("creation_month"), F.max("creation_date")).first()
+    assert same(jobs.tag_month_stream(spark, small), measures.format_report(stats.where(F.col("creation_month") != newest)))
+    end = F.add_months(F.to_date(F.concat("creation_month", F.lit("01")), "yyyyMMdd"), 1).cast("timestamp") + F.expr("INTERVAL 7 DAY")
+    assert same(jobs.tag_month_stream_grace(spark, small), measures.format_report(stats.where(end <= F.lit(last))))
+
+
+def test_live_panes_hold_every_tag_row_once(spark, small, scratch):
+    totals = jobs.run_live_panes(spark, jobs._file_lines(spark, small), scratch)
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=2)
+    want = feed.tag_rows(spark, small).groupBy("tag").count().withColumnRenamed("count", "questions")
+    assert same(totals.read(later).groupBy("tag").agg(F.sum("questions").alias("questions")), want)
