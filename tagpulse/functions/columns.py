@@ -44,7 +44,7 @@ def feed_fields(value) -> Column:
     Matches Java's ``split(",")``: trailing empty strings are removed, an
     empty line gives one empty field.
     """
-    return F.split(F.regexp_replace(_col(value), ",+\\z", ""), ",", -1)
+    return F.split(F.rtrim(_col(value), F.lit(",")), ",", -1)
 
 
 def strip_ascii_whitespace(c) -> Column:
@@ -69,7 +69,8 @@ def parse_instant(c) -> Column:
     impossible day, a week date or ``NA``.
     """
     s = strip_ascii_whitespace(c)
-    in_micros = F.regexp_replace(s, "([.][0-9]{6})[0-9]+", "$1")
+    # Only a text longer than this can have more than six digits of a second.
+    in_micros = F.when(F.length(s) > 26, F.regexp_replace(s, "([.][0-9]{6})[0-9]+", "$1")).otherwise(s)
     return F.when(
         s.rlike(ISO_INSTANT), F.date_trunc("millisecond", in_micros.try_cast("timestamp"))
     )
@@ -83,9 +84,9 @@ def optional_timestamp(c) -> Column:
 def optional_timestamp_ok(c) -> Column:
     """True when an optional date is ``NA`` or a valid instant; false for an
     empty or missing field and for any other text."""
-    s = strip_ascii_whitespace(c)
+    # The same expression as the date's own, so that Spark parses it once for both.
     return F.coalesce(
-        (s == F.lit("NA")) | parse_instant(s).isNotNull(), F.lit(False)
+        optional_timestamp(c).isNotNull() | (strip_ascii_whitespace(c) == F.lit("NA")), F.lit(False)
     )
 
 
@@ -97,7 +98,7 @@ def split_tag_field(c) -> Column:
     holding one empty string.  Items are kept exactly as written.
     """
     field = _col(c)
-    stripped = F.regexp_replace(field, "\\|+\\z", "")
+    stripped = F.rtrim(field, F.lit("|"))
     return (
         F.when(field.isNull(), F.lit(None))
         .when(field == F.lit(""), F.array(F.lit("")))

@@ -16,9 +16,9 @@ from tagpulse.functions import (
     clean_int,
     feed_fields,
     optional_timestamp,
-    optional_timestamp_ok,
     parse_instant,
     split_tag_field,
+    strip_ascii_whitespace,
 )
 
 _QUESTION_FIELDS = [
@@ -51,20 +51,21 @@ def classify_lines(lines: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:
         _field(0).alias("id"),
         parse_instant(_field(1)).alias("creation_date"),
         optional_timestamp(_field(2)).alias("closed_date"),
-        optional_timestamp_ok(_field(2)).alias("_closed_ok"),
+        (strip_ascii_whitespace(_field(2)) == F.lit("NA")).alias("_closed_absent"),
         optional_timestamp(_field(3)).alias("deletion_date"),
-        optional_timestamp_ok(_field(3)).alias("_deletion_ok"),
+        (strip_ascii_whitespace(_field(3)) == F.lit("NA")).alias("_deletion_absent"),
         clean_int(_field(4)).alias("score"),
         clean_int(_field(5)).alias("user_id"),
         clean_int(_field(6)).alias("answer_count"),
         split_tag_field(_field(7)).alias("tags"),
     )
+    # A date that is there was parsed, one that is not says so; any other text is wrong.
+    dates_ok = F.col("creation_date").isNotNull()
+    for name in ("closed", "deletion"):
+        dates_ok = dates_ok & (F.col(f"{name}_date").isNotNull() | F.coalesce(f"_{name}_absent", F.lit(False)))
     reason = (
         F.when(F.col("_n") < 8, F.lit("too_few_fields"))
-        .when(
-            F.col("creation_date").isNull() | ~F.col("_closed_ok") | ~F.col("_deletion_ok"),
-            F.lit("bad_timestamp"),
-        )
+        .when(~dates_ok, F.lit("bad_timestamp"))
         .when(
             F.col("score").isNull() | F.col("user_id").isNull() | F.col("answer_count").isNull(),
             F.lit("bad_integer"),
@@ -77,7 +78,7 @@ def classify_lines(lines: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:
     # inlined into the predicate a second time.
     fields = [c for c in typed.columns if c not in (*keep, "value")]
     parsed = typed.select(*keep, "value", F.inline(F.array(F.struct(*fields))))
-    return parsed.withColumn("reject_reason", reason).drop("_n", "_closed_ok", "_deletion_ok")
+    return parsed.withColumn("reject_reason", reason).drop("_n", "_closed_absent", "_deletion_absent")
 
 
 def valid_questions(classified: DataFrame, keep=("seq", "arrival_ts")) -> DataFrame:
