@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import ahocorasick
@@ -34,6 +34,22 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class _Known(dict):
+    """Words and their ids, found when they are first asked for."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.find(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHE:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts by the model file at ``path``, with an end id after each."""
 
@@ -62,7 +78,7 @@ class Encoder:
         self.endings.make_automaton()
         self.sizes = [len(self.pieces.get(i, "")) for i in every]
         self.shorter = {i: shorter for piece, i in self.ids.items() if (shorter := self._shorter(piece)) is not None}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Known(self._word)
         self.fitting: dict[tuple[int | None, int], bool] = {}
 
     def _shorter(self, piece: str) -> int | None:
@@ -71,16 +87,7 @@ class Encoder:
 
     def __call__(self, value: str) -> list[int]:
         words = self.words(self.library.normalize(value))
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > CACHE:
-            self.known.clear()
-            new = set(words)
-        self.known.update((word, self._word(word)) for word in new)
-        ids = [*chain.from_iterable(map(self.known.__getitem__, words)), self.end]
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del self.known[word]
-        return ids
+        return [*chain.from_iterable(map(self.known.__getitem__, words)), self.end]
 
     def _word(self, word: str) -> tuple[int, ...]:
         if self.characters.issuperset(word):
