@@ -54,6 +54,7 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # parts hold no such name, and needn't be searched for one
         self._forget()
 
     def _forget(self, words: int = 0) -> None:
@@ -80,9 +81,11 @@ class WordIds:
         if not whole:
             return ids, at
         rows = np.split(ids, at[1:-1])
+        self.tokenizer.encode_special_tokens = False
         for i in whole:
             value = data[bounds[i] : bounds[i + 1]].tobytes().decode("utf-8", "replace")
             rows[i] = np.array(self.tokenizer.encode(value, add_special_tokens=False).ids, np.uint32)
+        self.tokenizer.encode_special_tokens = True
         return np.concatenate(rows), np.concatenate(([0], np.cumsum([len(r) for r in rows])))
 
     def _with_added_tokens(self, data: np.ndarray, bounds: np.ndarray) -> list[int]:
