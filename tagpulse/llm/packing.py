@@ -14,13 +14,13 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tagpulse.llm import text
 from tagpulse.llm.spark import find_package, map_batches, unused
@@ -45,6 +45,9 @@ class WordIds:
     distinct part is put through the tokenizer once.  Only added tokens, such as
     one for the end of a text, reach over these places: texts that hold the name
     of one go through the tokenizer whole.
+
+    A run of ASCII letters is one word to it, so its merges alone give the ids.
+    Where they mark the end of a word, many words are merged in one call.
     """
 
     _sign = ~text.LETTER & (np.arange(256) != ord("'"))
@@ -55,6 +58,14 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenizer.encode_special_tokens = True  # parts hold no such name, and needn't be searched for one
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.merges = None
+        if suffix:
+            self.merges = Tokenizer(self.tokenizer.model)
+            self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            known = self.merges.get_vocab()
+            self.last = np.zeros(max(known.values()) + 1, bool)
+            self.last[[i for token, i in known.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self, words: int = 0) -> None:
@@ -129,11 +140,22 @@ class WordIds:
         starts, ends = np.sort(np.concatenate((starts, edge))), np.sort(np.concatenate((ends, edge)))
         return starts, ends, np.searchsorted(bounds, starts, "right") - 1
 
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of words of ASCII letters, and how many each has."""
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        ids = np.array(self.merges.encode_batch_fast([" ".join(words).lower()])[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        places = np.arange(len(found)) + len(self.starts) - 1
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        letters = np.array([self.merges is not None and w.isascii() and w.isalpha() for w in words])
+        hashes = np.concatenate((hashes[letters], hashes[~letters]))
+        ids, lengths = self._merge(list(compress(words, letters)))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(list(compress(words, ~letters)), add_special_tokens=False)]
+        lengths = np.concatenate((lengths, np.fromiter(map(len, found), np.int64)))
+        places = np.arange(len(lengths)) + len(self.starts) - 1
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, ids, np.fromiter(chain.from_iterable(found), np.uint32)))
         mask = np.uint64(len(self.keys) - 1)
         slot, todo = hashes & mask, np.arange(len(hashes))
         while len(todo):
