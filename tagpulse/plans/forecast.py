@@ -16,8 +16,8 @@ from tagpulse.session import cut_lineage, job_folder
 
 CUTOFF = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 DAYS = 30
-#: So many hashed tags and users have a weight of their own.
-FEATURES = 1 << 18
+#: Tags and users are hashed to so many weights; every step of learning moves them all, from each task.
+FEATURES = 1 << 14
 #: Each weight is drawn to zero as by this many questions, so that rare tags and users hardly count.
 PRIOR_QUESTIONS = 10.0
 _LEAST = 1e-6
@@ -41,7 +41,7 @@ def learn(questions: DataFrame) -> PipelineModel | float:
     if not closed or closed == n:
         return ((closed or 0) + 1) / (n + 2)
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
-    regression = LogisticRegression(regParam=PRIOR_QUESTIONS / n, standardization=False, maxIter=50)
+    regression = LogisticRegression(regParam=PRIOR_QUESTIONS / n, standardization=False, maxIter=25)
     return PipelineModel([hashing, regression.fit(hashing.transform(questions))])
 
 
