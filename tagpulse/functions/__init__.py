@@ -21,6 +21,8 @@ from tagpulse.functions.columns import (
     parse_instant,
     split_tag_field,
     strip_ascii_whitespace,
+    stripped_instant,
+    stripped_int,
     tag_initial,
     whole_days,
     year_label,
@@ -42,6 +44,8 @@ __all__ = [
     "parse_instant",
     "split_tag_field",
     "strip_ascii_whitespace",
+    "stripped_instant",
+    "stripped_int",
     "tag_initial",
     "whole_days",
     "year_label",

@@ -1,6 +1,7 @@
 """Table jobs: commits, reruns, replays, merges in batches, layouts."""
 
 import glob
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,6 +105,21 @@ def test_incremental_backfill_equals_one_backfill(spark, small, scratch, runs):
     assert same(out, feed.format_report(spark, small))
 
 
+def test_incremental_backfill_reads_each_line_once(spark, small, scratch):
+    lines = feeds.question_lines(spark, small)
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        texts_read.add(1)
+        return text
+
+    counted = lines.withColumn("value", F.udf(read)("value"))
+    for cut in seq_cuts(lines, 2):
+        report.run_incremental_backfill(spark, counted.where(F.col("seq") <= cut), f"{scratch}/inc")
+    assert texts_read.value == lines.count()
+    assert sorted(os.listdir(f"{scratch}/inc")) == ["quarantine", "report", "stats", "users"]
+
+
 def test_incremental_backfill_rerun_and_failure_leave_no_trace(spark, small, scratch):
     lines = feeds.question_lines(spark, small)
     first_cut, _ = seq_cuts(lines, 2)
