@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import ordered, panes
+from tagpulse.operators.tags import TAG_ROW_MEASURES
 from tagpulse.plans import feed, topic
 from tagpulse.plans.feed import CLASSIFIED_LINES_SQL, MONTH_NAMES_SQL, TAG_MONTH_MEASURES_SQL
 from tagpulse.sources import feeds
@@ -47,7 +48,10 @@ def feed_panes(
 ) -> DataFrame:
     """Pane measures of every pane, fired or not, keyed by ``key``."""
     key = list(key)
-    rows = feed.tag_rows(spark, source_dir)
+    # Only what the panes need: these rows are shuffled and written as they are.
+    rows = feed.tag_rows(spark, source_dir).select(
+        *dict.fromkeys([*key, "tag"]), *FEED_ORDER, "arrival_ts", "creation_month", *TAG_ROW_MEASURES
+    )
     blocks = _feed_blocks(spark, source_dir, lines_per_block)
     assigned = panes.assign_panes(rows, key, FEED_ORDER, "arrival_ts", blocks)
     return panes.pane_measures(assigned, key)

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.operators import ordered
+from tagpulse.operators import panes as operators
 from tagpulse.plans import feed, panes, quality
 from tagpulse.sources import feeds
 
@@ -65,6 +67,14 @@ def test_panes_any_block_size(spark, small, tag_rows, block):
     pd.testing.assert_frame_equal(g, w)
 
 
+def test_panes_are_assigned_without_another_aggregate_over_all_rows(spark, small):
+    rows = feed.tag_rows(spark, small)
+    blocks = ordered.blocks_for(feeds.question_lines(spark, small), "seq", 60)
+    assigned = operators.assign_panes(rows, ["tag"], panes.FEED_ORDER, "arrival_ts", blocks)
+    assert "Aggregate" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+    assert not {"seq", "tag_pos", "arrival_ts"} & {*assigned.columns}
+
+
 def test_fired_and_unfired_panes_add_up_to_the_totals(spark, small):
     allp = panes.feed_panes(spark, small)
     sums = allp.groupBy("tag", "creation_month").agg(

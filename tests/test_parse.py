@@ -145,3 +145,8 @@ def test_report_counts_repeated_tags_and_na_users(spark, lines):
     assert (r.tag, r.month, r.year) == ("sql", "Mar", "2015")
     assert (r.questions, r.closed_questions, r.total_time_closing) == (3, 3, 2)
     assert (r.total_score, r.unique_users, r.answer_count) == (4, 1, 5)
+
+
+def test_each_field_is_stripped_once(lines):
+    plan = parse.parse_questions(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("x0B") == 6
